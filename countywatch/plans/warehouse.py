@@ -21,13 +21,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from countywatch.functions import text as tx
 from countywatch.operators.dedup import first_per_key
 from countywatch.operators.joins import broadcast_if_small, materialize
 from countywatch.operators.keys import key_lookup, number_rows, only_new_keys, resolve
 from countywatch.plans.cleaning import clean_air, clean_water
+from countywatch.sources.store import path_exists
 from countywatch.sources.tables import FeedTables
 
 LANDING_ORDER = ("fetch_id", "pos")
@@ -321,11 +321,7 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
+        return path_exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
@@ -358,18 +354,16 @@ class Warehouse:
         new_rows.write.mode("append").parquet(self.path("counties"))
         return self.read("counties")
 
-    def load(self, tables: FeedTables) -> WarehouseFrames:
-        """Load dimension, wages and facts; safe to rerun after a stop."""
-        counties = self.load_counties(tables)
-        lookup = broadcast_if_small(county_lookup(counties, self.rules))
-
+    def load_wages(self, tables: FeedTables, lookup: DataFrame) -> None:
+        """Append statewide and county wages whose keys are not stored yet."""
         state = load_state_wages(tables.wage_sheet, self.rules)
         self.append_new("state_wages", state, ["year"])
-
         county = load_county_wages(tables.wage_sheet, lookup, self.rules)
         enforce(wage_rules(county, self.read("state_wages")), "county_wages")
         self.append_new("county_wages", county, list(self.rules.county_wage_key))
 
+    def load_facts(self, tables: FeedTables, counties: DataFrame, lookup: DataFrame) -> None:
+        """Append air and water facts whose facility key is not stored yet."""
         air = materialize(load_air(tables.air_actions, lookup, self.rules))
         enforce(air_rules(air, counties), "air")
         self.append_new("air", air, ["ai_combined"])
@@ -377,6 +371,17 @@ class Warehouse:
         water = materialize(load_water(tables.water_actions, lookup, self.rules))
         enforce(water_rules(water, counties), "water")
         self.append_new("water", water, ["ai_combined"])
+
+    def lookup(self) -> DataFrame:
+        """The stored dimension's key lookup, broadcast after a size check."""
+        return broadcast_if_small(county_lookup(self.read("counties"), self.rules))
+
+    def load(self, tables: FeedTables) -> WarehouseFrames:
+        """Load dimension, wages and facts; safe to rerun after a stop."""
+        counties = self.load_counties(tables)
+        lookup = self.lookup()
+        self.load_wages(tables, lookup)
+        self.load_facts(tables, counties, lookup)
         return self.frames()
 
 
