@@ -80,15 +80,3 @@ def split_city_state_zip_wide(spark: SparkSession, source_dir: str) -> DataFrame
     widest value needs, the first three named city, state and zip_text."""
     air = FeedTables(spark, source_dir).air_actions.select("fetch_id", "pos", "ai", "city_state_zip")
     return split_wide(air, "city_state_zip", ",", names=["city", "state", "zip_text"])
-
-
-def write_cleaned_csv(df: DataFrame, path: str) -> None:
-    """Write cleaned records as CSV with a header and no index column.
-
-    Quotes are escaped by doubling, and leading/trailing spaces are kept
-    (the CSV writer trims them by default).
-    """
-    (df.write.mode("overwrite")
-     .option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from countywatch.functions import text as tx
 from countywatch.operators.joins import broadcast_if_small
-from countywatch.plans.cleaning import clean_air, clean_water, write_cleaned_csv
+from countywatch.plans.cleaning import clean_air, clean_water
+from countywatch.sources.files import write_csv
 from countywatch.session import run_folder
 from countywatch.sources.tables import FeedTables
 
@@ -140,7 +141,7 @@ def fetch_and_clean(tables: FeedTables, output_dir: str) -> DataFrame:
         snap = raw.where(F.col("fetch_id") == F.lit(fetch_id))
         if fetch_id is not None:
             snap.orderBy("pos").write.mode("overwrite").json(f"{output_dir}/raw/{feed}")
-            write_cleaned_csv(cleaners[feed](snap).orderBy("pos"), f"{output_dir}/clean/{feed}_cleaned")
+            write_csv(cleaners[feed](snap).orderBy("pos"), f"{output_dir}/clean/{feed}_cleaned")
         cleaned = cleaners[feed](snap)
         reports.append(cleaned.agg(F.count(F.lit(1)).cast("long").alias("rows"),
                                    F.count_distinct("ai_combined").cast("long").alias("facilities"))

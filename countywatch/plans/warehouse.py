@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from countywatch.functions import text as tx
 from countywatch.operators.dedup import first_per_key
@@ -39,6 +40,15 @@ WATER_COLUMNS = ["ai_combined", "upload_id", "address", "city", "program", "enfo
                  "case_closed", "media"]
 
 
+def _fact_schema(columns: list[str]) -> T.StructType:
+    return T.StructType([T.StructField(c, T.IntegerType() if c in ("zip_code", "county_id") else T.StringType())
+                         for c in columns])
+
+
+AIR_TABLE = _fact_schema(AIR_COLUMNS)
+WATER_TABLE = _fact_schema(WATER_COLUMNS)
+
+
 @dataclass(frozen=True)
 class Rules:
     """Matching and loading rules of a state's feeds.
@@ -335,6 +345,13 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(self.path(name))
 
+    def ensure_fact_tables(self) -> None:
+        """Create empty fact tables where none are stored yet, so reports can
+        run before the first facts arrive."""
+        for name, schema in (("air", AIR_TABLE), ("water", WATER_TABLE)):
+            if not self.exists(name):
+                self.spark.createDataFrame([], schema).write.mode("append").parquet(self.path(name))
+
     def frames(self) -> WarehouseFrames:
         return WarehouseFrames(*(self.read(n) for n in self.TABLES[:5]), rules=self.rules)
 
