@@ -40,4 +40,5 @@ def resolve(facts: DataFrame, fact_key: Column, lookup: DataFrame, id_col: str,
 
 def only_new_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``batch`` whose key is not yet in ``stored`` (insert-if-absent)."""
-    return batch.join(stored.select(*keys), on=list(keys), how="left_anti")
+    kept = batch.join(stored.select(*keys), on=list(keys), how="left_anti")
+    return kept.select(*batch.columns)

@@ -259,8 +259,14 @@ def action_forecast(frames: WarehouseFrames, first_year: int = 1900, last_year:
 
 # ---------------------------------------------------------------- entry points
 
+# Fact columns the reports read.
+REPORT_AIR_COLUMNS = ["ai_combined", "county_id", "achieved_date"]
+REPORT_WATER_COLUMNS = ["ai_combined", "county_id", "case_closed"]
+
+
 def _frames(spark: SparkSession, source_dir: str, rules: Rules | None = None) -> WarehouseFrames:
-    return build_frames(FeedTables(spark, source_dir), rules or Rules())
+    return build_frames(FeedTables(spark, source_dir), rules or Rules(),
+                        REPORT_AIR_COLUMNS, REPORT_WATER_COLUMNS)
 
 
 def list_counties(spark: SparkSession, source_dir: str, name: str | None = None,

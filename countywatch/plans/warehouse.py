@@ -119,31 +119,49 @@ def county_lookup(counties: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 # ---------------------------------------------------------------- facts
 
-def load_air(air: DataFrame, lookup: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+# Source column of each fact column; county_id is resolved from county.
+AIR_SOURCES = {"achieved_date": "achieved_date", "action_description": "action_description",
+               "address": "addressinfo", "city": "city", "zip_code": "zip", "county_id": "county",
+               "documents": "documents"}
+WATER_SOURCES = {"upload_id": "upload_id", "address": "address", "city": "city", "program": "program",
+                 "enforcement_action": "enforcement_action", "enforcement_number": "enforcement_action_no",
+                 "zip_code": "zip", "county_id": "county", "enforcement_action_issued": "enforcement_action_issued",
+                 "case_closed": "case_closed", "media": "media"}
+
+
+def _load_facts(cleaned: DataFrame, lookup: DataFrame, rules: Rules, sources: dict[str, str],
+                columns: list[str]) -> DataFrame:
+    """First landed row per ai_combined, county resolved, ``columns`` kept.
+
+    Only the source fields that ``columns`` need ride along in the first-row
+    aggregate, so a report that needs two columns does not carry eight.
+    """
+    wanted = [c for c in columns if c != "ai_combined"]
+    payload = list(dict.fromkeys(sources[c] for c in wanted))
+    first = first_per_key(cleaned, ["ai_combined"], LANDING_ORDER, payload)
+    if "county_id" in wanted:
+        first = resolve(first, rules.county_key(F.col("county")), lookup, "county_id")
+    out = []
+    for c in columns:
+        if c == "ai_combined":
+            out.append(F.col(c))
+        elif c == "county_id":
+            out.append(F.col("county_id").cast("int"))
+        else:
+            out.append(F.col(sources[c]).alias(c))
+    return first.select(*out)
+
+
+def load_air(air: DataFrame, lookup: DataFrame, rules: Rules = DEFAULT_RULES,
+             columns: list[str] | None = None) -> DataFrame:
     """Air fact rows: first landed record per ai_combined, county resolved."""
-    cleaned = clean_air(air)
-    first = first_per_key(cleaned, ["ai_combined"], LANDING_ORDER,
-                          ["county", "achieved_date", "action_description", "addressinfo", "city",
-                           "zip", "documents"])
-    resolved = resolve(first, rules.county_key(F.col("county")), lookup, "county_id")
-    return resolved.select(
-        "ai_combined", "achieved_date", "action_description",
-        F.col("addressinfo").alias("address"), "city", F.col("zip").alias("zip_code"),
-        F.col("county_id").cast("int"), "documents")
-
-
-def load_water(water: DataFrame, lookup: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return _load_facts(clean_air(air), lookup, rules, AIR_SOURCES, columns or AIR_COLUMNS)
+
+
+def load_water(water: DataFrame, lookup: DataFrame, rules: Rules = DEFAULT_RULES,
+               columns: list[str] | None = None) -> DataFrame:
     """Water fact rows: first landed record per ai_combined, county resolved."""
-    cleaned = clean_water(water)
-    first = first_per_key(cleaned, ["ai_combined"], LANDING_ORDER,
-                          ["county", "upload_id", "address", "city", "program", "enforcement_action",
-                           "enforcement_action_no", "zip", "enforcement_action_issued",
-                           "case_closed", "media"])
-    resolved = resolve(first, rules.county_key(F.col("county")), lookup, "county_id")
-    return resolved.select(
-        "ai_combined", "upload_id", "address", "city", "program", "enforcement_action",
-        F.col("enforcement_action_no").alias("enforcement_number"), F.col("zip").alias("zip_code"),
-        F.col("county_id").cast("int"), "enforcement_action_issued", "case_closed", "media")
+    return _load_facts(clean_water(water), lookup, rules, WATER_SOURCES, columns or WATER_COLUMNS)
 
 
 # ---------------------------------------------------------------- wages
@@ -196,11 +214,13 @@ class WarehouseFrames:
     rules: Rules = field(default=DEFAULT_RULES)
 
 
-def build_frames(tables: FeedTables, rules: Rules = DEFAULT_RULES) -> WarehouseFrames:
+def build_frames(tables: FeedTables, rules: Rules = DEFAULT_RULES,
+                 air_columns: list[str] | None = None, water_columns: list[str] | None = None) -> WarehouseFrames:
     """All warehouse tables computed from the raw feeds, nothing written.
 
     The dimension is materialized once in the checkpoint folder; its lookup
-    is broadcast after a row-count check.
+    is broadcast after a row-count check. ``air_columns`` and
+    ``water_columns`` narrow the fact tables to what a report reads.
     """
     counties = materialize(build_county_dim(tables.air_actions, tables.water_actions,
                                             tables.wage_sheet, rules))
@@ -209,8 +229,8 @@ def build_frames(tables: FeedTables, rules: Rules = DEFAULT_RULES) -> WarehouseF
         counties=counties,
         state_wages=load_state_wages(tables.wage_sheet, rules),
         county_wages=load_county_wages(tables.wage_sheet, lookup, rules),
-        air=load_air(tables.air_actions, lookup, rules),
-        water=load_water(tables.water_actions, lookup, rules),
+        air=load_air(tables.air_actions, lookup, rules, air_columns),
+        water=load_water(tables.water_actions, lookup, rules, water_columns),
         rules=rules,
     )
 
