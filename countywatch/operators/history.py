@@ -3,10 +3,11 @@
 Rows arrive in landing order (``fetch_id``, then ``pos``). A row opens a new
 version when its attributes differ from the row before it of the same key;
 the first row opens version 1. Finding "the row before" would normally need
-a window over every row of a key, which puts a hot key in one task. Here the
-windows are per (key, snapshot) for rows inside a snapshot, and per key over
-one summary row per snapshot for the first row of each snapshot, so no task
-holds more than one snapshot's rows of a key.
+a window over every row of a key, which puts a hot key in one task. Here
+rows are cut into segments of (snapshot, position bucket): windows run per
+(key, segment) for rows inside a segment, and per key over one summary row
+per segment for the first row of each segment. No window partition holds
+more than ``bucket_size`` rows of a key, however large its share.
 """
 
 from __future__ import annotations
@@ -25,20 +26,20 @@ def _differs(a: str, b: str, attrs: Sequence[str]):
 
 
 def version_openings(rows: DataFrame, key: str, attrs: Sequence[str],
-                     batch: str = "fetch_id", pos: str = "pos") -> DataFrame:
+                     batch: str = "fetch_id", pos: str = "pos", bucket_size: int = 100_000) -> DataFrame:
     """Rows that open a version: (key, batch, pos, attrs...)."""
     rows = rows.select(key, batch, pos, *attrs).dropDuplicates([key, batch, pos])
-    a = F.struct(*[F.col(c) for c in attrs])
-    rows = rows.withColumn("_a", a)
-    in_batch = Window.partitionBy(key, batch).orderBy(pos)
-    inner = (rows.withColumn("_prev", F.lag("_a").over(in_batch))
+    rows = rows.withColumn("_a", F.struct(*[F.col(c) for c in attrs])).withColumn(
+        "_b", F.floor(F.col(pos) / bucket_size))
+    in_segment = Window.partitionBy(key, batch, "_b").orderBy(pos)
+    inner = (rows.withColumn("_prev", F.lag("_a").over(in_segment))
              .where(F.col("_prev").isNotNull() & _differs("_a", "_prev", attrs))
              .select(key, batch, pos, *attrs))
-    per_batch = rows.groupBy(key, batch).agg(
+    per_segment = rows.groupBy(key, batch, "_b").agg(
         F.min_by(F.struct(F.col(pos).alias("p"), F.col("_a").alias("a")), F.col(pos)).alias("_first"),
         F.max_by(F.col("_a"), F.col(pos)).alias("_last"))
-    across = Window.partitionBy(key).orderBy(batch)
-    firsts = (per_batch.withColumn("_prev", F.lag("_last").over(across))
+    across = Window.partitionBy(key).orderBy(batch, "_b")
+    firsts = (per_segment.withColumn("_prev", F.lag("_last").over(across))
               .withColumn("_a", F.col("_first.a"))
               .where(F.col("_prev").isNull() | _differs("_a", "_prev", attrs))
               .select(key, batch, F.col("_first.p").alias(pos), *[F.col(f"_a.{c}").alias(c) for c in attrs]))

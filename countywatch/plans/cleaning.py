@@ -8,9 +8,9 @@ the nested document link. Row count is unchanged; exact copies stay.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from countywatch.functions import text as tx
+from countywatch.operators.reshape import split_column
 from countywatch.sources.tables import FeedTables
 
 
@@ -43,28 +43,6 @@ def clean_water(water: DataFrame) -> DataFrame:
     )
 
 
-def split_wide(df: DataFrame, column: str, delimiter: str = ",", width: int | None = None,
-               names: list[str] | None = None) -> DataFrame:
-    """Split ``column`` into ``<column>_1..N`` where N is the widest value.
-
-    Short values get nulls, parts are not trimmed and the source column is
-    dropped. When ``width`` is not given it is found by one aggregate pass
-    (the output schema depends on the data). ``names`` renames the first
-    parts, e.g. ``['city', 'state', 'zip']``; extra parts keep their number.
-    """
-    parts = tx.split_parts(column, delimiter)
-    if width is None:
-        width = df.agg(F.max(F.size(parts))).first()[0] or 0
-        width = max(int(width), 1)
-    names = list(names or [])
-    cols = []
-    for i in range(width):
-        name = names[i] if i < len(names) else f"{column}_{i + 1}"
-        cols.append(tx.part(parts, i).alias(name))
-    keep = [c for c in df.columns if c != column]
-    return df.select(*keep, *cols)
-
-
 def clean_air_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every landed air record, cleaned."""
     return clean_air(FeedTables(spark, source_dir).air_actions)
@@ -76,7 +54,7 @@ def clean_water_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def split_city_state_zip_wide(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Air records with city_state_zip split into as many columns as the
-    widest value needs, the first three named city, state and zip_text."""
+    """Air records with city_state_zip split into numbered columns
+    city_state_zip_1..N, N being what the widest value needs."""
     air = FeedTables(spark, source_dir).air_actions.select("fetch_id", "pos", "ai", "city_state_zip")
-    return split_wide(air, "city_state_zip", ",", names=["city", "state", "zip_text"])
+    return split_column(air, "city_state_zip", ",")

@@ -47,6 +47,22 @@ def _fact_schema(columns: list[str]) -> T.StructType:
 
 AIR_TABLE = _fact_schema(AIR_COLUMNS)
 WATER_TABLE = _fact_schema(WATER_COLUMNS)
+TABLE_SCHEMAS = {
+    "counties": T.StructType([T.StructField("county_id", T.IntegerType()),
+                              T.StructField("county_name", T.StringType()),
+                              T.StructField("state", T.StringType())]),
+    "state_wages": T.StructType([T.StructField("year", T.IntegerType()),
+                                 T.StructField("wage_that_year", T.IntegerType()),
+                                 T.StructField("date_created", T.StringType())]),
+    "county_wages": T.StructType([T.StructField("wage_for_county", T.IntegerType()),
+                                  T.StructField("year", T.IntegerType()),
+                                  T.StructField("county_id", T.IntegerType())]),
+    "air": AIR_TABLE,
+    "water": WATER_TABLE,
+    "overview": T.StructType([T.StructField("county", T.StringType()), T.StructField("year", T.IntegerType()),
+                              T.StructField("total_enforcements", T.IntegerType()),
+                              T.StructField("average_wage", T.DoubleType())]),
+}
 
 
 @dataclass(frozen=True)
@@ -365,12 +381,29 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(self.path(name))
 
+    def create_tables(self, names: tuple[str, ...] = TABLES, replace: bool = False) -> None:
+        """Create empty tables with their declared schemas.
+
+        Existing tables are kept unless ``replace`` is set, which drops and
+        recreates them empty.
+        """
+        for name in names:
+            if replace or not self.exists(name):
+                empty = self.spark.createDataFrame([], TABLE_SCHEMAS[name])
+                empty.write.mode("overwrite" if replace else "append").parquet(self.path(name))
+
     def ensure_fact_tables(self) -> None:
         """Create empty fact tables where none are stored yet, so reports can
         run before the first facts arrive."""
-        for name, schema in (("air", AIR_TABLE), ("water", WATER_TABLE)):
-            if not self.exists(name):
-                self.spark.createDataFrame([], schema).write.mode("append").parquet(self.path(name))
+        self.create_tables(("air", "water"))
+
+    def register(self, database: str) -> None:
+        """Expose the stored tables in the session catalog as ``database.<table>``
+        so they can be queried with SQL."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        for name in self.TABLES:
+            if self.exists(name) and not self.spark.catalog.tableExists(f"{database}.{name}"):
+                self.spark.catalog.createTable(f"{database}.{name}", path=self.path(name), source="parquet")
 
     def frames(self) -> WarehouseFrames:
         return WarehouseFrames(*(self.read(n) for n in self.TABLES[:5]), rules=self.rules)
