@@ -119,3 +119,25 @@ def test_history_merge_equals_full_build(spark):
     replayed = merge_history(merged, df.where("fetch_id = 4"), "ai", attrs)
     assert as_rows(replayed) == as_rows(full)
     assert as_rows(full) == python_versions(rows)
+
+
+def test_entity_clusters_link_spellings_and_sites_but_not_sister_plants(spark):
+    # Made-up facility records of both feeds.
+    air = spark.createDataFrame([
+        ("1", "Riverbend Generating Station, LLC", "4400 Turbine Ridge Road", "Stoneport,EL,30671"),
+        ("2", "Riverbend Generating Station LLC", "4400 Turbine Ridge Rd", "Stoneport,EL,30671"),
+        ("3", "Sandpiper Ready Mix - Plant 1", "1 Quarry Rd", "Ironburg,EL,31541"),
+        ("4", "Sandpiper Ready Mix - Plant 2", "9 Station Road", "Ironburg,EL,31541"),
+        ("5", "Crescent Boatyard Inc", "4448 Station Rd", "Wolfburg,EL,30709"),
+        ("6", "Crescent Boatyard Inc (New Owner)", "4448  station rd", "Wolfburg,EL,30709"),
+        ("7", "Lone Works", None, None),
+    ], "ai string, facility_name string, addressinfo string, city_state_zip string")
+    water = spark.createDataFrame([
+        ("1", "Riverbend Generating Station, L.L.C.", "4400 Turbine Ridge Road", "Stoneport,EL,30671"),
+    ], "ai_id string, ai_name string, address string, city_state_zip string")
+    rows = {(r["feed"], r["facility_id"]): (r["entity_id"], r["entity_size"])
+            for r in facilities.entity_clusters(air, water).collect()}
+    assert rows[("air", "1")] == rows[("air", "2")] == rows[("water", "1")] == ("air:1", 3)
+    assert rows[("air", "3")] != rows[("air", "4")]
+    assert rows[("air", "5")] == rows[("air", "6")] == ("air:5", 2)
+    assert rows[("air", "7")] == ("air:7", 1)
