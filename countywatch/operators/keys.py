@@ -8,15 +8,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_rows(df: DataFrame, order_col: str, id_col: str, offset: Column | int = 0) -> DataFrame:
+def number_rows(df: DataFrame, order_col: str, id_col: str, offset: Column | int = 0,
+                partitions: int | None = None) -> DataFrame:
     """Add dense ids offset+1..offset+N in ascending ``order_col`` order.
 
-    A global ordering window runs in one task, so this is meant for
-    dimension-sized frames (distinct names), never for facts.
+    Distributed: rows are range-partitioned on ``order_col``, numbered inside
+    each partition, and shifted by the row count of all earlier partitions
+    (a table of one row per partition). No task sees more than its own
+    range, however many rows there are. ``order_col`` values must be
+    distinct, as they are for dimension names.
     """
     offset_col = offset if isinstance(offset, Column) else F.lit(offset)
-    w = Window.orderBy(F.col(order_col).asc())
-    return df.withColumn(id_col, (F.row_number().over(w) + offset_col).cast("int"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, F.col(order_col).asc()).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_part").orderBy(order_col)))
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    numbered = local.join(F.broadcast(starts), "_part")
+    return numbered.select(*df.columns, (F.col("_start") + F.col("_rn") + offset_col).cast("int").alias(id_col))
 
 
 def key_lookup(dim: DataFrame, key: Column, id_col: str, key_col: str = "_lookup_key") -> DataFrame:

@@ -6,10 +6,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Adaptive execution coalesces small shuffle partitions and splits skewed
+# join partitions at run time; checkpoint files of dropped frames are
+# removed by the context cleaner.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
