@@ -76,6 +76,19 @@ def by_code_year(air: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("actions"))
 
 
+def code_share(air: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each county's distinct air actions per action code, and the code's
+    share of the county's actions."""
+    acts = (air.where(F.col("county").isNotNull())
+            .select("ai", "facility_name", "action_description", "achieved_date",
+                    rules.county_key(F.col("county")).alias("county_key")).distinct())
+    per_code = acts.groupBy("county_key", tx.action_code("action_description").alias("code")).agg(
+        F.count(F.lit(1)).cast("long").alias("actions"))
+    totals = per_code.groupBy("county_key").agg(F.sum("actions").alias("_total"))
+    return per_code.join(totals, "county_key").select(
+        "county_key", "code", "actions", (F.col("actions") / F.col("_total")).alias("share"))
+
+
 def monthly_counts(air: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     acts = county_actions(air, rules).withColumn("d", tx.leading_date("achieved_date")).where(
         F.col("d").isNotNull())
@@ -241,6 +254,11 @@ def actions_by_code_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return by_code_year(_air(spark, source_dir))
 
 
+def action_code_share_by_county(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mix of air action codes in each county's distinct actions."""
+    return code_share(_air(spark, source_dir))
+
+
 def monthly_actions_by_county(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly distinct air actions per county key."""
     return monthly_counts(_air(spark, source_dir))

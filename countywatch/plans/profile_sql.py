@@ -380,3 +380,18 @@ SELECT file_id, path, CASE WHEN suffix(path, '.json') THEN 'json' ELSE 'csv' END
        regexp_extract(path, '([^/]*)\\.(json|csv)$', 1) AS dataset
 FROM landed_files WHERE suffix(path, '.json') OR suffix(path, '.csv')
 """
+
+WATER_CASES_BY_PROGRAM_YEAR_SQL = f"""
+WITH {LATEST_CASES}
+SELECT coalesce(program, 'unknown') AS program, {_year('enforcement_action_issued')} AS issue_year,
+       count(*) AS cases, count(case_closed) AS closed, count(*) FILTER (WHERE case_closed IS NULL) AS open
+FROM latest GROUP BY 1, 2
+"""
+
+ACTION_CODE_SHARE_BY_COUNTY_SQL = f"""
+WITH a AS (SELECT DISTINCT ai, facility_name, action_description, achieved_date, {_key('county')} AS county_key
+           FROM air_actions WHERE county IS NOT NULL),
+c AS (SELECT county_key, {_strip("split_part(action_description, ' - ', 1)")} AS code, count(*) AS actions
+      FROM a GROUP BY 1, 2)
+SELECT county_key, code, actions, actions / sum(actions) OVER (PARTITION BY county_key) AS share FROM c
+"""

@@ -123,6 +123,15 @@ def closures(water: DataFrame, fetch_log: DataFrame) -> DataFrame:
         "case_closed", "closed_seen_at")
 
 
+def cases_by_program_year(latest: DataFrame) -> DataFrame:
+    """Cases per program and issue year, split into closed and still open."""
+    return latest.groupBy(F.coalesce("program", F.lit("unknown")).alias("program"),
+                          tx.leading_year("enforcement_action_issued").alias("issue_year")).agg(
+        F.count(F.lit(1)).cast("long").alias("cases"),
+        F.count("case_closed").cast("long").alias("closed"),
+        F.count_if(F.col("case_closed").isNull()).cast("long").alias("open"))
+
+
 # ---------------------------------------------------------------- entry points
 
 def _latest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -156,6 +165,11 @@ def water_program_media_matrix(spark: SparkSession, source_dir: str) -> DataFram
     return program_media(_latest(spark, source_dir))
 
 
+def water_cases_by_program_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Water cases per program and issue year, closed and open, by latest state."""
+    return cases_by_program_year(_latest(spark, source_dir))
+
+
 def water_case_closures(spark: SparkSession, source_dir: str) -> DataFrame:
     """When each case was first seen closed after being landed open."""
     t = FeedTables(spark, source_dir)
