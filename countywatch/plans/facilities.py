@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countywatch.functions import text as tx
-from countywatch.operators.dedup import first_per_key
 from countywatch.operators.graph import connected_components, star_edges, with_component_size
 from countywatch.operators.history import version_openings, versions
 from countywatch.operators.joins import broadcast_if_small, materialize

@@ -12,9 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countywatch.operators.history import merge_history, version_openings, versions
 from countywatch.operators.joins import broadcast_if_small, materialize
 from countywatch.operators.keys import only_new_keys
 from countywatch.plans import reports
+from countywatch.plans.facilities import HISTORY_ATTRS, history_rows
+from countywatch.plans.water_cases import CASE, STATE_COLUMNS, merge_case_status
 from countywatch.plans.warehouse import (DEFAULT_RULES, Rules, Warehouse, air_rules, build_county_dim,
                                          county_lookup, enforce, load_air)
 from countywatch.session import run_folder
@@ -88,3 +91,33 @@ def append_new_air_facts(spark: SparkSession, source_dir: str, warehouse_dir: st
     enforce(air_rules(new_rows, counties), "air")
     new_rows.write.mode("append").parquet(wh.path("air"))
     return new_rows
+
+
+def merge_facility_history(spark: SparkSession, snapshot: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Merge one or more new air snapshots into the stored facility history.
+
+    The current version of a facility is closed when a row with other
+    attributes arrives; closed versions never change. Merging a snapshot
+    twice changes nothing.
+    """
+    rows = history_rows(snapshot, warehouse.rules)
+    if warehouse.exists("facility_history"):
+        merged = merge_history(warehouse.read("facility_history"), rows, "ai", HISTORY_ATTRS)
+    else:
+        merged = versions(version_openings(rows, "ai", HISTORY_ATTRS), "ai", HISTORY_ATTRS)
+    warehouse.replace("facility_history", merged)
+    return warehouse.read("facility_history")
+
+
+def merge_water_cases(spark: SparkSession, snapshot: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Merge new water snapshots into the stored case table by case number;
+    later records replace earlier ones, and a replay changes nothing."""
+    if warehouse.exists("water_cases"):
+        merged = merge_case_status(warehouse.read("water_cases"), snapshot)
+    else:
+        empty = snapshot.sparkSession.createDataFrame([], snapshot.select(
+            CASE, *[c for c in STATE_COLUMNS if c != "fetch_id"],
+            F.col("fetch_id").alias("last_fetch_id"), F.col("pos").alias("last_pos")).schema)
+        merged = merge_case_status(empty, snapshot)
+    warehouse.replace("water_cases", merged)
+    return warehouse.read("water_cases")

@@ -379,7 +379,12 @@ class Warehouse:
         rows.write.mode("append").parquet(self.path(name))
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(self.path(name))
+        """Replace a table's whole content.
+
+        ``rows`` may read the table itself (a merge): it is checkpointed
+        first, so the overwrite no longer depends on the files it replaces.
+        """
+        materialize(rows).write.mode("overwrite").parquet(self.path(name))
 
     def create_tables(self, names: tuple[str, ...] = TABLES, replace: bool = False) -> None:
         """Create empty tables with their declared schemas.
