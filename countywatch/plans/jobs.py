@@ -105,7 +105,7 @@ def merge_facility_history(spark: SparkSession, snapshot: DataFrame, warehouse:
         merged = merge_history(warehouse.read("facility_history"), rows, "ai", HISTORY_ATTRS)
     else:
         merged = versions(version_openings(rows, "ai", HISTORY_ATTRS), "ai", HISTORY_ATTRS)
-    warehouse.replace("facility_history", merged)
+    warehouse.replace("facility_history", merged, reads_itself=True)
     return warehouse.read("facility_history")
 
 
@@ -119,5 +119,5 @@ def merge_water_cases(spark: SparkSession, snapshot: DataFrame, warehouse: Wareh
             CASE, *[c for c in STATE_COLUMNS if c != "fetch_id"],
             F.col("fetch_id").alias("last_fetch_id"), F.col("pos").alias("last_pos")).schema)
         merged = merge_case_status(empty, snapshot)
-    warehouse.replace("water_cases", merged)
+    warehouse.replace("water_cases", merged, reads_itself=True)
     return warehouse.read("water_cases")

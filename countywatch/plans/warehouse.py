@@ -378,13 +378,16 @@ class Warehouse:
             rows = only_new_keys(rows, self.read(name), keys)
         rows.write.mode("append").parquet(self.path(name))
 
-    def replace(self, name: str, rows: DataFrame) -> None:
+    def replace(self, name: str, rows: DataFrame, reads_itself: bool = False) -> None:
         """Replace a table's whole content.
 
-        ``rows`` may read the table itself (a merge): it is checkpointed
-        first, so the overwrite no longer depends on the files it replaces.
+        When ``rows`` reads the table itself (a merge), set ``reads_itself``:
+        the rows are checkpointed first, so the overwrite no longer depends
+        on the files it replaces.
         """
-        materialize(rows).write.mode("overwrite").parquet(self.path(name))
+        if reads_itself:
+            rows = materialize(rows)
+        rows.write.mode("overwrite").parquet(self.path(name))
 
     def create_tables(self, names: tuple[str, ...] = TABLES, replace: bool = False) -> None:
         """Create empty tables with their declared schemas.
