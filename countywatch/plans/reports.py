@@ -21,7 +21,6 @@ from countywatch.plans.warehouse import (REFERENCE_RULES, Rules, Warehouse, Ware
 from countywatch.sources.tables import FeedTables
 
 MAX_LIMIT = 10_000
-SOURCES = ("air", "water")
 
 
 # ---------------------------------------------------------------- arguments

@@ -82,8 +82,10 @@ class Rules:
     skip_last_jurisdiction: bool = False
     # ... county wages only came from columns whose name contains this text ...
     wage_columns_containing: str | None = None
-    # ... and the county wage key was the wage amount.
+    # ... the county wage key was the wage amount ...
     county_wage_key: tuple[str, ...] = ("county_id", "year")
+    # ... and water counties were looked up as typed, without the key rule.
+    normalize_water_county: bool = True
 
     def county_key(self, c) -> "F.Column":
         return tx.county_key(c, self.key_drop_words)
@@ -146,7 +148,7 @@ WATER_SOURCES = {"upload_id": "upload_id", "address": "address", "city": "city",
 
 
 def _load_facts(cleaned: DataFrame, lookup: DataFrame, rules: Rules, sources: dict[str, str],
-                columns: list[str]) -> DataFrame:
+                columns: list[str], normalize: bool = True) -> DataFrame:
     """First landed row per ai_combined, county resolved, ``columns`` kept.
 
     Only the source fields that ``columns`` need ride along in the first-row
@@ -156,7 +158,8 @@ def _load_facts(cleaned: DataFrame, lookup: DataFrame, rules: Rules, sources: di
     payload = list(dict.fromkeys(sources[c] for c in wanted))
     first = first_per_key(cleaned, ["ai_combined"], LANDING_ORDER, payload)
     if "county_id" in wanted:
-        first = resolve(first, rules.county_key(F.col("county")), lookup, "county_id")
+        probe = rules.county_key(F.col("county")) if normalize else F.col("county")
+        first = resolve(first, probe, lookup, "county_id")
     out = []
     for c in columns:
         if c == "ai_combined":
@@ -177,7 +180,8 @@ def load_air(air: DataFrame, lookup: DataFrame, rules: Rules = DEFAULT_RULES,
 def load_water(water: DataFrame, lookup: DataFrame, rules: Rules = DEFAULT_RULES,
                columns: list[str] | None = None) -> DataFrame:
     """Water fact rows: first landed record per ai_combined, county resolved."""
-    return _load_facts(clean_water(water), lookup, rules, WATER_SOURCES, columns or WATER_COLUMNS)
+    return _load_facts(clean_water(water), lookup, rules, WATER_SOURCES, columns or WATER_COLUMNS,
+                       normalize=rules.normalize_water_county)
 
 
 # ---------------------------------------------------------------- wages
