@@ -7,19 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from countywatch.operators.joins import materialize
+
+
+# Up to this many rows are numbered by one ordered window in a single task.
+SINGLE_TASK_ROWS = 100_000
+
 
 def number_rows(df: DataFrame, order_col: str, id_col: str, offset: Column | int = 0,
-                partitions: int | None = None) -> DataFrame:
+                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Add dense ids offset+1..offset+N in ascending ``order_col`` order.
 
-    Distributed: rows are range-partitioned on ``order_col``, numbered inside
-    each partition, and shifted by the row count of all earlier partitions
-    (a table of one row per partition). No task sees more than its own
-    range, however many rows there are. ``order_col`` values must be
-    distinct, as they are for dimension names.
+    The input is checkpointed and counted first. Up to ``single_task_rows``
+    rows (a dimension of names) are numbered by one ordered window. Larger
+    inputs are range-partitioned on ``order_col``, numbered inside each
+    partition and shifted by the row count of all earlier partitions (a
+    table of one row per partition), so no task sees more than its own
+    range. ``order_col`` values must be distinct.
     """
     offset_col = offset if isinstance(offset, Column) else F.lit(offset)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    df = materialize(df)
+    if df.count() <= single_task_rows:
+        w = Window.orderBy(F.col(order_col).asc())
+        return df.withColumn(id_col, (F.row_number().over(w) + offset_col).cast("int"))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, F.col(order_col).asc()).withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_part").orderBy(order_col)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
