@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from countywatch.functions import text as tx
 from countywatch.operators.joins import broadcast_if_small
-from countywatch.plans.warehouse import (REFERENCE_RULES, Rules, Warehouse, WarehouseFrames,
+from countywatch.plans.warehouse import (ORIGINAL_RULES, Rules, Warehouse, WarehouseFrames,
                                          build_frames)
 from countywatch.sources.tables import FeedTables
 
@@ -309,10 +309,10 @@ def overview_envelope(spark: SparkSession, source_dir: str, limit: int = 1000) -
     return envelope(overview_page_from(_frames(spark, source_dir), None, None, limit))
 
 
-def overview_reference_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+def overview_original_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """The overview under the original matching rules ('city' removed from
     keys too, last sheet column skipped, wage amount as county wage key)."""
-    return overview_rows(_frames(spark, source_dir, REFERENCE_RULES))
+    return overview_rows(_frames(spark, source_dir, ORIGINAL_RULES))
 
 
 def county_year_panel(spark: SparkSession, source_dir: str) -> DataFrame:

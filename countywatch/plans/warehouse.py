@@ -69,7 +69,7 @@ TABLE_SCHEMAS = {
 class Rules:
     """Matching and loading rules of a state's feeds.
 
-    The defaults are the corrected rules. ``REFERENCE_RULES`` below keeps the
+    The defaults are the corrected rules. ``ORIGINAL_RULES`` below keeps the
     original pipeline's behaviour for comparison.
     """
 
@@ -92,7 +92,7 @@ class Rules:
 
 
 DEFAULT_RULES = Rules()
-REFERENCE_RULES = Rules(key_drop_words=("county", "city"), skip_last_jurisdiction=True,
+ORIGINAL_RULES = Rules(key_drop_words=("county", "city"), skip_last_jurisdiction=True,
                         wage_columns_containing="County", county_wage_key=("wage_for_county",))
 
 
