@@ -395,3 +395,19 @@ c AS (SELECT county_key, {_strip("split_part(action_description, ' - ', 1)")} AS
       FROM a GROUP BY 1, 2)
 SELECT county_key, code, actions, actions / sum(actions) OVER (PARTITION BY county_key) AS share FROM c
 """
+
+FACILITY_HISTORY_SQL = f"""
+WITH r AS (SELECT DISTINCT ai, fetch_id, pos, facility_name, {_key('county')} AS county_key, addressinfo
+           FROM air_actions WHERE ai IS NOT NULL),
+l AS (SELECT *, lag(struct_pack(n := facility_name, k := county_key, a := addressinfo))
+                  OVER (PARTITION BY ai ORDER BY fetch_id, pos) AS prev,
+             row_number() OVER (PARTITION BY ai ORDER BY fetch_id, pos) AS i
+      FROM r),
+o AS (SELECT * FROM l WHERE i = 1 OR prev.n IS DISTINCT FROM facility_name OR prev.k IS DISTINCT FROM county_key
+                            OR prev.a IS DISTINCT FROM addressinfo)
+SELECT ai, CAST(row_number() OVER (PARTITION BY ai ORDER BY fetch_id, pos) AS INTEGER) AS version,
+       facility_name, county_key, addressinfo, fetch_id AS valid_from_fetch_id, pos AS valid_from_pos,
+       lead(fetch_id) OVER (PARTITION BY ai ORDER BY fetch_id, pos) AS valid_to_fetch_id,
+       lead(fetch_id) OVER (PARTITION BY ai ORDER BY fetch_id, pos) IS NULL AS is_current
+FROM o
+"""

@@ -115,7 +115,7 @@ COUNTY_DIM_SQL = WAREHOUSE_CTES + "SELECT county_id, county_name, state FROM cou
 
 LIST_COUNTIES_SQL = COUNTY_DIM_SQL
 
-AIR_FACTS_SQL = WAREHOUSE_CTES + r"""
+AIR_FACTS_SELECT = r"""
 SELECT f.ai_combined, f.achieved_date, f.action_description, f.addressinfo AS address,
        string_split(f.city_state_zip, ',')[1] AS city,
        CASE WHEN regexp_full_match(split_part(regexp_replace(string_split(f.city_state_zip, ',')[3],
@@ -128,7 +128,7 @@ SELECT f.ai_combined, f.achieved_date, f.action_description, f.addressinfo AS ad
 FROM air_first f JOIN air a USING (ai_combined)
 """
 
-WATER_FACTS_SQL = WAREHOUSE_CTES + r"""
+WATER_FACTS_SELECT = r"""
 SELECT f.ai_combined, f.upload_id, f.address, string_split(f.city_state_zip, ',')[1] AS city,
        f.program, f.enforcement_action, f.enforcement_action_no AS enforcement_number,
        CASE WHEN regexp_full_match(split_part(regexp_replace(string_split(f.city_state_zip, ',')[3],
@@ -141,6 +141,10 @@ SELECT f.ai_combined, f.upload_id, f.address, string_split(f.city_state_zip, ','
 FROM water_first f JOIN water w USING (ai_combined)
 """
 
+AIR_FACTS_SQL = WAREHOUSE_CTES + AIR_FACTS_SELECT
+
+WATER_FACTS_SQL = WAREHOUSE_CTES + WATER_FACTS_SELECT
+
 STATE_WAGES_SQL = r"""
 SELECT DISTINCT CAST(year AS INTEGER) AS year,
        CAST(regexp_replace(replace(wage, ',', ''), '^\s+|\s+$', '', 'g') AS INTEGER) AS wage_that_year,
@@ -195,3 +199,32 @@ SELECT year, CAST(count(*) AS INTEGER) AS counties,
 FROM overview WHERE average_wage IS NOT NULL
 GROUP BY year
 """
+
+CHECK_WAREHOUSE_CONSTRAINTS_SQL = WAREHOUSE_CTES + f"""
+, air_t AS ({AIR_FACTS_SELECT}),
+water_t AS ({WATER_FACTS_SELECT}),
+state_t AS ({STATE_WAGES_SQL})
+SELECT 'county_name_length' AS rule, count(*) FILTER (WHERE length(county_name) > 50) AS violations FROM counties
+UNION ALL SELECT 'state_enum', count(*) FILTER (WHERE state IS NULL OR state NOT IN ('EL', 'N/A')) FROM counties
+UNION ALL SELECT 'air_city_length', count(*) FILTER (WHERE length(city) > 50) FROM air_t
+UNION ALL SELECT 'air_text_length', count(*) FILTER (WHERE coalesce(greatest(length(ai_combined), length(achieved_date),
+    length(action_description), length(address), length(documents)), 0) > 255) FROM air_t
+UNION ALL SELECT 'water_text_length', count(*) FILTER (WHERE coalesce(greatest(length(ai_combined), length(upload_id),
+    length(address), length(city), length(program), length(enforcement_action), length(enforcement_number),
+    length(enforcement_action_issued), length(case_closed), length(media)), 0) > 255) FROM water_t
+UNION ALL SELECT 'air_key_repeat', count(*) - count(DISTINCT ai_combined) FROM air_clean
+UNION ALL SELECT 'water_key_repeat', count(*) - count(DISTINCT ai_combined) FROM water_clean
+UNION ALL SELECT 'air_fk', count(*) FILTER (WHERE county_id IS NOT NULL
+    AND county_id NOT IN (SELECT county_id FROM counties)) FROM air_t
+UNION ALL SELECT 'water_fk', count(*) FILTER (WHERE county_id IS NOT NULL
+    AND county_id NOT IN (SELECT county_id FROM counties)) FROM water_t
+UNION ALL SELECT 'wage_fk', count(*) FILTER (WHERE year NOT IN (SELECT year FROM state_t)) FROM county_wages
+"""
+
+APPEND_NEW_AIR_FACTS_SQL = WAREHOUSE_CTES + f"""
+, cutoff AS (SELECT max(fetch_id) AS c FROM fetch_log
+             WHERE feed = 'air_enforcement' AND status = 200 AND requested_at < TIMESTAMP '2025-01-01'),
+stored AS (SELECT DISTINCT ai_combined FROM air_clean WHERE fetch_id <= (SELECT c FROM cutoff)),
+all_air AS ({AIR_FACTS_SELECT})
+SELECT * FROM all_air WHERE ai_combined NOT IN (SELECT ai_combined FROM stored)
+"""
