@@ -257,9 +257,10 @@ def build_frames(tables: FeedTables, rules: Rules = DEFAULT_RULES,
 
 # ---------------------------------------------------------------- constraints
 
-def _count_rule(name: str, df: DataFrame, condition) -> DataFrame:
-    return df.agg(F.count_if(condition).alias("violations")).select(
-        F.lit(name).alias("rule"), F.col("violations").cast("long"))
+def _count_rules(df: DataFrame, conditions: dict) -> DataFrame:
+    """(rule, violations) for several row conditions in one pass over ``df``."""
+    wide = df.agg(*[F.count_if(cond).cast("long").alias(name) for name, cond in conditions.items()])
+    return wide.unpivot([], list(conditions), "rule", "violations")
 
 
 def _too_long(columns: list[str], limit: int):
@@ -288,24 +289,23 @@ WATER_TEXT = ["ai_combined", "upload_id", "address", "city", "program", "enforce
 
 
 def dimension_rules(counties: DataFrame, rules: Rules = DEFAULT_RULES) -> list[DataFrame]:
-    return [
-        _count_rule("county_name_length", counties, F.length("county_name") > 50),
-        _count_rule("state_enum", counties,
-                    ~F.coalesce(F.col("state").isin(rules.state_code, "N/A"), F.lit(False))),
-    ]
+    return [_count_rules(counties, {
+        "county_name_length": F.length("county_name") > 50,
+        "state_enum": ~F.coalesce(F.col("state").isin(rules.state_code, "N/A"), F.lit(False)),
+    })]
 
 
 def air_rules(air: DataFrame, counties: DataFrame) -> list[DataFrame]:
     return [
-        _count_rule("air_city_length", air, F.coalesce(F.length("city") > 50, F.lit(False))),
-        _count_rule("air_text_length", air, _too_long(AIR_TEXT, 255)),
+        _count_rules(air, {"air_city_length": F.coalesce(F.length("city") > 50, F.lit(False)),
+                           "air_text_length": _too_long(AIR_TEXT, 255)}),
         _missing_fk("air_fk", air, "county_id", counties, "county_id"),
     ]
 
 
 def water_rules(water: DataFrame, counties: DataFrame) -> list[DataFrame]:
     return [
-        _count_rule("water_text_length", water, _too_long(WATER_TEXT, 255)),
+        _count_rules(water, {"water_text_length": _too_long(WATER_TEXT, 255)}),
         _missing_fk("water_fk", water, "county_id", counties, "county_id"),
     ]
 
