@@ -300,7 +300,12 @@ def overview(spark: SparkSession, source_dir: str, county: str | None = None,
 
 def overview_page(spark: SparkSession, source_dir: str, county: str | None = "har",
                   year: int | None = None, limit: int = 1000) -> DataFrame:
-    """One filtered, ordered and limited page of the overview."""
+    """One filtered, ordered and limited page of the overview.
+
+    The defaults give the sample page published with the report: counties
+    whose name contains 'har', first 1000 rows. Pass ``county=None`` for no
+    filter.
+    """
     return overview_page_from(_frames(spark, source_dir), county, year, limit)
 
 

@@ -238,12 +238,13 @@ def build_frames(tables: FeedTables, rules: Rules = DEFAULT_RULES,
                  air_columns: list[str] | None = None, water_columns: list[str] | None = None) -> WarehouseFrames:
     """All warehouse tables computed from the raw feeds, nothing written.
 
-    The distinct county names are checkpointed once (numbering them is then
-    deterministic and cheap to repeat); the lookup is broadcast after a
-    row-count check. ``air_columns`` and ``water_columns`` narrow the fact
-    tables to what a report reads.
+    The numbered dimension is checkpointed, so every branch of a report
+    reads the same small stored frame instead of re-running the numbering;
+    its lookup is broadcast after a row-count check. ``air_columns`` and
+    ``water_columns`` narrow the fact tables to what a report reads.
     """
-    counties = build_county_dim(tables.air_actions, tables.water_actions, tables.wage_sheet, rules)
+    counties = materialize(build_county_dim(tables.air_actions, tables.water_actions,
+                                            tables.wage_sheet, rules))
     lookup = broadcast_if_small(county_lookup(counties, rules))
     return WarehouseFrames(
         counties=counties,
