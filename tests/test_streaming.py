@@ -74,9 +74,13 @@ def test_overview_refresh_stream_equals_batch_overview(spark, scratch_dir):
 def test_running_counts_equal_batch_distinct_count(spark, scratch_dir, sf_dir):
     air = FeedTables(spark, sf_dir).air_actions
     folder = os.path.join(scratch_dir, "air")
-    split_landing(spark, air, folder, 7000300)
-    got = ingest.run_county_year_counts(spark, folder, os.path.join(scratch_dir, "out"),
-                                        os.path.join(scratch_dir, "cp"))
+    out, cp = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "cp")
+    land(spark, air.where(F.col("fetch_id") <= 7000300), folder, "a")
+    ingest.run_county_year_counts(spark, folder, out, cp)
+    # Stop, land the rest, restart: the kept state still counts each action once.
+    land(spark, air.where(F.col("fetch_id") > 7000300), folder, "b")
+    land(spark, air.where(F.col("fetch_id") > 7000300), folder, "b_again")
+    got = ingest.run_county_year_counts(spark, folder, out, cp)
     want = (air.where(F.col("county").isNotNull())
             .select("ai", "facility_name", "action_description", "achieved_date",
                     tx.county_key("county").alias("county_key"), tx.leading_year("achieved_date").alias("year"))
