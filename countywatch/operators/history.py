@@ -47,12 +47,30 @@ def version_openings(rows: DataFrame, key: str, attrs: Sequence[str],
 
 
 def versions(openings: DataFrame, key: str, attrs: Sequence[str],
-             batch: str = "fetch_id", pos: str = "pos") -> DataFrame:
-    """Number the versions of each key and close each at the next opening."""
-    w = Window.partitionBy(key).orderBy(batch, pos)
-    nxt = F.lead(batch).over(w)
-    return openings.select(
-        key, F.row_number().over(w).cast("int").alias("version"), *attrs,
+             batch: str = "fetch_id", pos: str = "pos", bucket_size: int = 100_000) -> DataFrame:
+    """Number the versions of each key and close each at the next opening.
+
+    Openings are numbered inside their (key, snapshot, position bucket)
+    segment and shifted by the number of openings in the key's earlier
+    segments, found over one summary row per segment; the last opening of a
+    segment closes at the first opening of the next segment. So even a key
+    whose attributes change on every row never lands in one task.
+    """
+    seg = [key, batch, "_b"]
+    rows = openings.withColumn("_b", F.floor(F.col(pos) / bucket_size))
+    summary = rows.groupBy(*seg).agg(F.count(F.lit(1)).alias("_n"), F.min(pos).alias("_first_pos"))
+    across = Window.partitionBy(key).orderBy(batch, "_b")
+    summary = summary.select(
+        *seg, F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)),
+                         F.lit(0)).alias("_before"),
+        F.lead(batch).over(across).alias("_next_batch"))
+    inside = Window.partitionBy(*seg).orderBy(pos)
+    numbered = (rows.withColumn("_rn", F.row_number().over(inside))
+                .withColumn("_next", F.lead(batch).over(inside))
+                .join(summary, seg))
+    nxt = F.coalesce(F.col("_next"), F.col("_next_batch"))
+    return numbered.select(
+        key, (F.col("_before") + F.col("_rn")).cast("int").alias("version"), *attrs,
         F.col(batch).alias("valid_from_fetch_id"), F.col(pos).alias("valid_from_pos"),
         nxt.alias("valid_to_fetch_id"), nxt.isNull().alias("is_current"))
 
