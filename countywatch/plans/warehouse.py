@@ -245,7 +245,7 @@ def build_frames(tables: FeedTables, rules: Rules = DEFAULT_RULES,
     """
     counties = materialize(build_county_dim(tables.air_actions, tables.water_actions,
                                             tables.wage_sheet, rules))
-    lookup = broadcast_if_small(county_lookup(counties, rules))
+    lookup = broadcast_if_small(materialize(county_lookup(counties, rules)))
     return WarehouseFrames(
         counties=counties,
         state_wages=load_state_wages(tables.wage_sheet, rules),
