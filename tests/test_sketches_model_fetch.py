@@ -8,11 +8,12 @@ import os
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from countywatch.functions import text as tx
 from countywatch.plans import facilities, water_cases
 from countywatch.sources import fetch
-from countywatch.sources.tables import FeedTables
+from countywatch.sources.tables import AIR_ACTIONS, FeedTables
 
 
 def test_distinct_facilities_small_exact_large_within_5_percent(spark):
@@ -76,3 +77,22 @@ def test_fetch_lands_only_successful_feeds(spark, scratch_dir):
     assert rows == {"air_enforcement": 200, "water_enforcement": None}
     landed = spark.read.text(landing).collect()
     assert [(r["value"], r["feed"]) for r in landed] == [('[{"ai": "1"}]', "air_enforcement")]
+
+
+def test_fetched_snapshots_read_back_as_feed_records(spark, scratch_dir):
+    # Made-up feed bodies for two daily snapshots.
+    day1 = os.path.join(scratch_dir, "day1.json")
+    day2 = os.path.join(scratch_dir, "day2.json")
+    with open(day1, "w") as f:
+        f.write('[{"ai": "1", "county": "Alder", "documents": {"url": "u"}}, {"ai": "2", "county": null}]')
+    with open(day2, "w") as f:
+        f.write('[{"ai": "3", "facility_name": "Kiln", "achieved_date": 2021}]')
+    landing = os.path.join(scratch_dir, "landing")
+    fetch.feed_snapshot(spark, {"air_enforcement": f"file://{day1}"}, landing, "2025-01-01")
+    fetch.feed_snapshot(spark, {"air_enforcement": f"file://{day2}"}, landing, "2025-01-02")
+    schema = T.StructType([f for f in AIR_ACTIONS.fields if f.name not in ("fetch_id", "pos")])
+    rows = fetch.snapshot_records(spark, landing, "air_enforcement", schema).orderBy("snapshot", "pos").collect()
+    got = [(r["snapshot"], r["pos"], r["ai"], r["county"], r["achieved_date"],
+            r["documents"]["url"] if r["documents"] else None) for r in rows]
+    assert got == [("2025-01-01", 0, "1", "Alder", None, "u"), ("2025-01-01", 1, "2", None, None, None),
+                   ("2025-01-02", 0, "3", None, "2021", None)]
