@@ -148,14 +148,17 @@ WATER_SOURCES = {"upload_id": "upload_id", "address": "address", "city": "city",
 
 
 def _load_facts(cleaned: DataFrame, lookup: DataFrame, rules: Rules, sources: dict[str, str],
-                columns: list[str], normalize: bool = True) -> DataFrame:
+                columns: list[str], normalize: bool = True, keep_order: bool = False) -> DataFrame:
     """First landed row per ai_combined, county resolved, ``columns`` kept.
 
     Only the source fields that ``columns`` need ride along in the first-row
     aggregate, so a report that needs two columns does not carry eight.
+    ``keep_order`` also returns the chosen row's ``fetch_id`` and ``pos``.
     """
     wanted = [c for c in columns if c != "ai_combined"]
     payload = list(dict.fromkeys(sources[c] for c in wanted))
+    if keep_order:
+        payload += list(LANDING_ORDER)
     first = first_per_key(cleaned, ["ai_combined"], LANDING_ORDER, payload)
     if "county_id" in wanted:
         probe = rules.county_key(F.col("county")) if normalize else F.col("county")
@@ -168,20 +171,23 @@ def _load_facts(cleaned: DataFrame, lookup: DataFrame, rules: Rules, sources: di
             out.append(F.col("county_id").cast("int"))
         else:
             out.append(F.col(sources[c]).alias(c))
+    if keep_order:
+        out += [F.col(c) for c in LANDING_ORDER]
     return first.select(*out)
 
 
 def load_air(air: DataFrame, lookup: DataFrame, rules: Rules = DEFAULT_RULES,
-             columns: list[str] | None = None) -> DataFrame:
+             columns: list[str] | None = None, keep_order: bool = False) -> DataFrame:
     """Air fact rows: first landed record per ai_combined, county resolved."""
-    return _load_facts(clean_air(air), lookup, rules, AIR_SOURCES, columns or AIR_COLUMNS)
+    return _load_facts(clean_air(air), lookup, rules, AIR_SOURCES, columns or AIR_COLUMNS,
+                       keep_order=keep_order)
 
 
 def load_water(water: DataFrame, lookup: DataFrame, rules: Rules = DEFAULT_RULES,
-               columns: list[str] | None = None) -> DataFrame:
+               columns: list[str] | None = None, keep_order: bool = False) -> DataFrame:
     """Water fact rows: first landed record per ai_combined, county resolved."""
     return _load_facts(clean_water(water), lookup, rules, WATER_SOURCES, columns or WATER_COLUMNS,
-                       normalize=rules.normalize_water_county)
+                       normalize=rules.normalize_water_county, keep_order=keep_order)
 
 
 # ---------------------------------------------------------------- wages

@@ -123,3 +123,17 @@ def test_quarantine_split(spark, scratch_dir):
                           (1, 3, "year_out_of_range"), (1, 3, "year_out_of_range")]
     clean = spark.read.parquet(os.path.join(scratch_dir, "clean")).select("fetch_id", "pos").collect()
     assert [tuple(r) for r in clean] == [(1, 4)]
+
+
+def test_ingest_equals_batch_when_an_earlier_snapshot_lands_late(spark, scratch_dir, sf_dir):
+    tables = FeedTables(spark, sf_dir)
+    air_land = os.path.join(scratch_dir, "air")
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    wh.load_counties(tables)
+    cp = os.path.join(scratch_dir, "cp")
+    # The later snapshots land first; the earlier ones arrive after a restart.
+    land(spark, tables.air_actions.where("fetch_id >= 7000300"), air_land, "late")
+    ingest.incremental_ingest(spark, wh, {"air": air_land}, cp)
+    land(spark, tables.air_actions.where("fetch_id < 7000300"), air_land, "early")
+    ingest.incremental_ingest(spark, wh, {"air": air_land}, cp)
+    assert as_rows(wh.read("air")) == as_rows(warehouse.air_facts(spark, sf_dir))
