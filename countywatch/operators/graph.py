@@ -3,14 +3,21 @@
 Groups such as "all facilities at one site" are turned into star edges
 (each member linked to the group's smallest member), never into all pairs,
 so a group of k members costs k edges. Components are then found by
-min-label propagation with a shortcut step (each node also adopts its
-label's label), which halves the remaining distance every round. Labels are
-checkpointed to the shared checkpoint folder after every round, so the plan
-stays short and a lost executor only repeats the current round.
+contraction: each task first replaces its own edges by a spanning forest of
+stars; then, round by round, each node picks the first among itself and its
+neighbours, and all edges are carried over to the picked nodes. Every other
+round draws a new random order. Whatever the ids and the shape of the graph,
+such a round removes a constant share of the nodes on average, so the number
+of rounds grows with the logarithm of the graph. Each round is checkpointed
+to the shared folder: the plan stays short and a lost executor only repeats
+the current round.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,32 +33,83 @@ def star_edges(members: DataFrame, group_col: str, node_col: str) -> DataFrame:
             .select(F.col(node_col).alias("src"), "dst"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 60) -> DataFrame:
+def _task_forest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replace the edges of one task by a star around the smallest node of each component."""
+    parent: dict = {}
+
+    def root(node):
+        top = node
+        while parent[top] != top:
+            top = parent[top]
+        while parent[node] != top:
+            parent[node], node = top, parent[node]
+        return top
+
+    for batch in batches:
+        for a, b in zip(batch["src"], batch["dst"]):
+            parent.setdefault(a, a)
+            parent.setdefault(b, b)
+            a, b = root(a), root(b)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    leaves = [node for node in parent if root(node) != node]
+    for i in range(0, len(leaves), 100_000):
+        part = leaves[i:i + 100_000]
+        yield pd.DataFrame({"src": [root(node) for node in part], "dst": part})
+
+
+def _picks(edges: DataFrame, round_no: int) -> DataFrame:
+    """(node, pick): each node's first among itself and its neighbours in the round's order."""
+    def place(col):
+        drawn = F.xxhash64(F.col(col), F.lit(round_no)) if round_no % 2 else F.lit(0).cast("long")
+        return F.struct(drawn.alias("h"), F.col(col).alias("id"))
+
+    offers = edges.select(F.explode(F.array(
+        F.struct(F.col("src").alias("node"), place("dst").alias("to")),
+        F.struct(F.col("dst").alias("node"), place("src").alias("to")))).alias("o")).select("o.*")
+    best = offers.groupBy("node").agg(F.min("to").alias("to"))
+    return best.select("node", F.least(F.col("to"), place("node"))["id"].alias("pick"))
+
+
+def contract(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node that has an edge; connected nodes share their root."""
+    def tidy(pairs):
+        return (pairs.where(F.col("src") != F.col("dst"))
+                .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
+
+    schema = f"src {edges.schema['src'].dataType.simpleString()}, dst {edges.schema['dst'].dataType.simpleString()}"
+    edges = materialize(tidy(edges).mapInPandas(_task_forest, schema))
+    rounds = []
+    while not edges.isEmpty():
+        picks = materialize(_picks(edges, len(rounds)))
+        rounds.append(picks)
+        edges = materialize(tidy(
+            edges.join(picks.select(F.col("node").alias("src"), F.col("pick").alias("_s")), "src")
+            .join(picks.select(F.col("node").alias("dst"), F.col("pick").alias("_d")), "dst")
+            .select(F.col("_s").alias("src"), F.col("_d").alias("dst"))))
+    roots = None
+    for picks in reversed(rounds):
+        if roots is not None:
+            later = roots.select(F.col("node").alias("pick"), "root")
+            picks = materialize(picks.join(later, "pick", "left").select(
+                "node", F.coalesce("root", "pick").alias("root")))
+        else:
+            picks = picks.select("node", F.col("pick").alias("root"))
+        roots = picks
+    return roots if roots is not None else edges.select(F.col("src").alias("node"), F.col("dst").alias("root"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): component is the smallest node id reachable.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst``
-    columns of the same type (treated as undirected). Raises if the labels
-    have not settled after ``max_rounds`` rounds.
+    columns of the same type (treated as undirected, both ends in ``nodes``).
     """
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct())
-    both = materialize(both)
-    labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label")
-        spread = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        parent = spread.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = spread.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label"))
-        jumped = materialize(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    roots = contract(edges)
+    smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
+    linked = roots.join(smallest, "root").select("node", "component")
+    return nodes.select("node").distinct().join(linked, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
 
 
 def with_component_size(components: DataFrame) -> DataFrame:
