@@ -50,8 +50,10 @@ def parse(formatted: str) -> list[tuple[str, str]]:
         if formatted.startswith("<s>[INST] ", at):
             role, start, close = "user", at + 10, " [/INST]"
         elif formatted.startswith("<s>[INST:", at):
-            start = formatted.find("] ", at) + 2
-            role, close = unescape(formatted[at + 9:start - 2]), " [/INST]"
+            stop = formatted.find("] ", at)
+            if stop < 0:
+                raise ValueError(f"the role at character {at} does not end")
+            role, start, close = unescape(formatted[at + 9:stop]), stop + 2, " [/INST]"
         elif formatted[at] == " ":
             role, start, close = "assistant", at + 1, "</s>"
         else:
