@@ -31,7 +31,9 @@ def number_rows(df: DataFrame, order_col: str, id_col: str, offset: Column | int
         w = Window.orderBy(F.col(order_col).asc())
         return df.withColumn(id_col, (F.row_number().over(w) + offset_col).cast("int"))
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(order_col).asc()).withColumn("_part", F.spark_partition_id())
+    # Range bounds come from a sample and may differ between runs, so rows and
+    # their partition numbers are stored once for both uses below.
+    ranged = materialize(df.repartitionByRange(n, F.col(order_col).asc()).withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_part").orderBy(order_col)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 from countywatch.operators.history import merge_history, version_openings, versions
 from countywatch.operators.joins import broadcast_if_small, materialize
 from countywatch.operators.keys import only_new_keys
-from countywatch.plans import reports
+from countywatch.plans import cleaning, reports
 from countywatch.plans.facilities import HISTORY_ATTRS, history_rows
 from countywatch.plans.water_cases import CASE, STATE_COLUMNS, merge_case_status
-from countywatch.plans.warehouse import (DEFAULT_RULES, Rules, Warehouse, air_rules, build_county_dim,
-                                         county_lookup, enforce, load_air)
+from countywatch.plans.warehouse import (DEFAULT_RULES, LANDING_ORDER, Rules, Warehouse, air_rules, build_county_dim,
+                                         county_lookup, enforce)
+from countywatch.plans.warehouse import load_air as air_rows
 from countywatch.session import run_folder
+from countywatch.sources import landing
+from countywatch.sources.files import write_csv
+from countywatch.sources.pages import SnapshotTables, land_pages
 from countywatch.sources.tables import FeedTables
 
 
@@ -85,27 +89,38 @@ def append_new_air_facts(spark: SparkSession, source_dir: str, warehouse_dir: st
     lookup = broadcast_if_small(county_lookup(counties))
     if not wh.exists("air"):
         stored_part = t.air_actions.where(F.col("fetch_id") <= cutoff)
-        wh.append_new("air", load_air(stored_part, lookup), ["ai_combined"])
-    batch = load_air(t.air_actions.where(F.col("fetch_id") > cutoff), lookup)
+        wh.fold_facts("air", air_rows(stored_part, lookup, keep_order=True))
+    batch = air_rows(t.air_actions.where(F.col("fetch_id") > cutoff), lookup, keep_order=True)
     new_rows = materialize(only_new_keys(batch, wh.read("air"), ["ai_combined"]))
     enforce(air_rules(new_rows, counties), "air")
     new_rows.write.mode("append").parquet(wh.path("air"))
-    return new_rows
+    return new_rows.drop(*LANDING_ORDER)
 
 
 def merge_facility_history(spark: SparkSession, snapshot: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge one or more new air snapshots into the stored facility history.
 
     The current version of a facility is closed when a row with other
-    attributes arrives; closed versions never change. Merging a snapshot
-    twice changes nothing.
+    attributes arrives; closed versions never change. Snapshots are merged
+    in fetch_id order: one at or before the last merged snapshot changes
+    nothing, so no older name becomes current again. The mark of the last
+    snapshot is written after the history; a stop in between only makes the
+    next run merge the same rows again, without effect.
     """
     rows = history_rows(snapshot, warehouse.rules)
     if warehouse.exists("facility_history"):
+        if warehouse.exists("facility_history_mark"):
+            mark = warehouse.read("facility_history_mark").scalar()
+            rows = rows.where(F.col("fetch_id") > F.coalesce(mark, F.lit(-1)))
+        rows = materialize(rows)
+        if rows.isEmpty():
+            return warehouse.read("facility_history")
         merged = merge_history(warehouse.read("facility_history"), rows, "ai", HISTORY_ATTRS)
     else:
+        rows = materialize(rows)
         merged = versions(version_openings(rows, "ai", HISTORY_ATTRS), "ai", HISTORY_ATTRS)
-    warehouse.replace("facility_history", merged, reads_itself=True)
+    warehouse.replace("facility_history", merged)
+    warehouse.replace("facility_history_mark", rows.agg(F.max("fetch_id").alias("fetch_id")))
     return warehouse.read("facility_history")
 
 
@@ -119,5 +134,100 @@ def merge_water_cases(spark: SparkSession, snapshot: DataFrame, warehouse: Wareh
             CASE, *[c for c in STATE_COLUMNS if c != "fetch_id"],
             F.col("fetch_id").alias("last_fetch_id"), F.col("pos").alias("last_pos")).schema)
         merged = merge_case_status(empty, snapshot)
-    warehouse.replace("water_cases", merged, reads_itself=True)
+    warehouse.replace("water_cases", merged)
     return warehouse.read("water_cases")
+
+
+def merge_newest_snapshot(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store the facility history without the newest air snapshot, then merge that in.
+
+    Returns the merged history with what the merge did to each version:
+    opened, closed or kept.
+    """
+    air = FeedTables(spark, source_dir).air_actions
+    wh = _warehouse(spark, "facility_history_merge", warehouse_dir, DEFAULT_RULES)
+    newest = air.agg(F.max("fetch_id")).scalar()
+    before = materialize(merge_facility_history(spark, air.where(F.col("fetch_id") < newest), wh))
+    after = merge_facility_history(spark, air.where(F.col("fetch_id") == newest), wh)
+    known = before.select("ai", "version", F.col("is_current").alias("_was_current"))
+    change = (F.when(F.col("_was_current").isNull(), "opened")
+              .when(F.col("_was_current") & ~F.col("is_current"), "closed").otherwise("kept"))
+    return after.join(known, ["ai", "version"], "left").select(*after.columns, change.alias("change"))
+
+
+def clean_feed_files(spark: SparkSession, source_dir: str, feed: str, output_dir: str | None = None) -> DataFrame:
+    """Clean every landed record of ``feed`` ('air' or 'water') and write them as CSV with a header."""
+    clean = {"air": cleaning.clean_air_feed, "water": cleaning.clean_water_feed}[feed](spark, source_dir)
+    write_csv(clean, output_dir or run_folder(spark, f"clean_{feed}_feed"))
+    return clean
+
+
+def write_clean_air(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every landed air record, cleaned and written as CSV."""
+    return clean_feed_files(spark, source_dir, "air")
+
+
+def write_clean_water(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every landed water record, cleaned and written as CSV."""
+    return clean_feed_files(spark, source_dir, "water")
+
+
+def clean_landed_water_files(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean the water records of the landing zone's JSON files and write them as CSV.
+
+    Files that are not one JSON array of objects go to quarantine beside it.
+    """
+    landed = FeedTables(spark, source_dir).landed_files
+    folder = output_dir or run_folder(spark, "clean_landed_water")
+    records = landing.water_records(landed).withColumnsRenamed({"file_id": "fetch_id", "position": "pos"})
+    clean = cleaning.clean_water(records).withColumnsRenamed({"fetch_id": "file_id", "pos": "position"})
+    write_csv(clean, f"{folder}/clean")
+    landing.quarantine(landed, "water_enforcement").write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return clean
+
+
+def _load_table(spark: SparkSession, source_dir: str, name: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the dimension, then what ``name`` needs, and read that table back."""
+    wh = _warehouse(spark, f"load_{name}", warehouse_dir, DEFAULT_RULES)
+    tables = FeedTables(spark, source_dir)
+    counties = wh.load_counties(tables)
+    if name in ("air", "water"):
+        wh.load_fact_table(name, tables, counties, wh.lookup())
+    else:
+        wh.load_wages(tables, wh.lookup())
+    return wh.read(name)
+
+
+def load_air(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store the air facts, adding only new facilities, and read them back."""
+    return _load_table(spark, source_dir, "air", warehouse_dir)
+
+
+def load_water(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store the water facts, adding only new facilities, and read them back."""
+    return _load_table(spark, source_dir, "water", warehouse_dir)
+
+
+def load_state_wages(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store the statewide wages, adding only new years, and read them back."""
+    return _load_table(spark, source_dir, "state_wages", warehouse_dir)
+
+
+def load_county_wages(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store the county wages, adding only new counties and years, and read them back."""
+    return _load_table(spark, source_dir, "county_wages", warehouse_dir)
+
+
+def land_feed_snapshots(spark: SparkSession, source_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """Land what every successful fetch returned, by feed and fetch."""
+    t = FeedTables(spark, source_dir)
+    return land_pages(t.fetch_pages, t.fetch_log, landing_dir or run_folder(spark, "feed_snapshots"))
+
+
+def load_fetched_feeds(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The daily job in one run: land what both feeds returned, clean it, load it, rebuild the overview."""
+    wh = _warehouse(spark, "load_fetched_feeds", warehouse_dir, DEFAULT_RULES)
+    tables = SnapshotTables(land_feed_snapshots(spark, source_dir, f"{wh.root}/landing"), FeedTables(spark, source_dir).wage_sheet)
+    write_csv(cleaning.clean_air(tables.air_actions), f"{wh.root}/clean/air")
+    write_csv(cleaning.clean_water(tables.water_actions), f"{wh.root}/clean/water")
+    return reports.refresh(spark, tables, wh)

@@ -41,7 +41,7 @@ def contains_pattern(text: str) -> str:
     A backslash before an ordinary character only escapes that character,
     so it is dropped (Spark rejects such escapes).
     """
-    return "%" + re.sub(r"\\(?![%_\\])", "", text) + "%"
+    return "%" + re.sub(r"\\(.?)", lambda m: m[0] if m[1] and m[1] in "%_\\" else m[1], text, flags=re.DOTALL) + "%"
 
 
 def where_county_year(df: DataFrame, county: str | None, year: int | None,
@@ -225,18 +225,19 @@ def wage_count_correlation(frames: WarehouseFrames) -> DataFrame:
     return g.select("year", "counties", F.when(ok, r).alias("correlation"))
 
 
-def action_forecast(frames: WarehouseFrames, first_year: int = 1900, last_year: int = 2100) -> DataFrame:
-    """Next year's fact count per county from a least-squares trend.
+def action_forecast(frames: WarehouseFrames, fetch_log: DataFrame, first_year: int = 1900) -> DataFrame:
+    """Fact count per county for the year after the last fetched one, from a least-squares trend.
 
-    Yearly counts (years outside ``first_year..last_year`` are typing
-    errors and are left out) are completed with zeros from each county's
-    first year to the latest year seen anywhere; the forecast for the
-    following year is the fitted line's value, floored at 0. With a single
-    year of history the forecast is that year's count.
+    The year of the latest successful fetch is still running, so the history
+    ends with the year before it; later years are typing errors, as are
+    those before ``first_year``. Yearly counts are completed with zeros from
+    each county's first year on; the forecast is the fitted line's value,
+    floored at 0. With a single year of history it is that year's count.
     """
+    fetched = fetch_log.where(F.col("status") == 200).agg(F.max(F.year("requested_at"))).scalar()
+    latest = fetched - 1
     counts = (enforcement_counts(frames).select("county", "year", "total_enforcements")
-              .where(F.col("year").between(first_year, last_year)))
-    latest = counts.agg(F.max("year")).scalar()
+              .where(F.col("year").between(F.lit(first_year), latest)))
     spans = counts.groupBy("county").agg(F.min("year").alias("first"))
     grid = spans.select("county", F.explode(F.sequence("first", latest)).alias("year"))
     filled = grid.join(counts, ["county", "year"], "left").withColumn(
@@ -247,7 +248,7 @@ def action_forecast(frames: WarehouseFrames, first_year: int = 1900, last_year:
         F.regr_intercept("n", F.col("year").cast("double")).alias("intercept"),
         F.avg("n").alias("mean"),
         F.max_by("n", "year").alias("last_count"))
-    target = latest + F.lit(1)
+    target = latest + F.lit(2)
     trend = F.col("intercept") + F.col("slope") * target
     return fit.select(
         "county", target.cast("int").alias("forecast_year"),
@@ -337,4 +338,4 @@ def wage_enforcement_correlation(spark: SparkSession, source_dir: str) -> DataFr
 
 def county_action_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next year's fact count per county from its yearly trend."""
-    return action_forecast(_frames(spark, source_dir))
+    return action_forecast(_frames(spark, source_dir), FeedTables(spark, source_dir).fetch_log)

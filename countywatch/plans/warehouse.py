@@ -17,7 +17,7 @@ and the report is replaced as a whole.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +26,9 @@ from pyspark.sql import types as T
 from countywatch.functions import text as tx
 from countywatch.operators.dedup import first_per_key
 from countywatch.operators.joins import broadcast_if_small, materialize
-from countywatch.operators.keys import key_lookup, number_rows, only_new_keys, resolve
+from countywatch.operators.keys import number_rows, only_new_keys, resolve
 from countywatch.plans.cleaning import clean_air, clean_water
-from countywatch.sources.store import path_exists
+from countywatch.sources.store import current_version, next_version
 from countywatch.sources.tables import FeedTables
 
 LANDING_ORDER = ("fetch_id", "pos")
@@ -45,6 +45,8 @@ def _fact_schema(columns: list[str]) -> T.StructType:
                          for c in columns])
 
 
+FACT_TABLES = ("air", "water")
+POSITION = [T.StructField(c, T.LongType()) for c in LANDING_ORDER]
 AIR_TABLE = _fact_schema(AIR_COLUMNS)
 WATER_TABLE = _fact_schema(WATER_COLUMNS)
 TABLE_SCHEMAS = {
@@ -131,8 +133,21 @@ def with_state(dim: DataFrame, rules: Rules) -> DataFrame:
 
 
 def county_lookup(counties: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """county key -> largest county_id among names with that key."""
-    return key_lookup(counties, rules.county_key(F.col("county_name")), "county_id")
+    """county key -> county_id of the last name, in binary order, with that key.
+
+    A fresh load numbers the names in that order and a later load appends
+    new ones, so choosing by name gives both the same county.
+    """
+    return (counties.select(rules.county_key(F.col("county_name")).alias("_lookup_key"), "county_id", "county_name")
+            .where(F.col("_lookup_key").isNotNull())
+            .groupBy("_lookup_key").agg(F.max_by("county_id", "county_name").alias("county_id")))
+
+
+def current_ids(counties: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """(county_id, _current): every id with the one that its county goes by now."""
+    lookup = county_lookup(counties, rules).withColumnRenamed("county_id", "_current")
+    return (counties.select("county_id", rules.county_key(F.col("county_name")).alias("_lookup_key"))
+            .join(lookup, "_lookup_key").select("county_id", "_current"))
 
 
 # ---------------------------------------------------------------- facts
@@ -335,6 +350,8 @@ def constraint_report(tables: FeedTables, rules: Rules = DEFAULT_RULES) -> DataF
     deduplication; the others check the tables as they would be written.
     """
     frames = build_frames(tables, rules)
+    frames = replace(frames, air=materialize(frames.air), water=materialize(frames.water),
+                     county_wages=materialize(frames.county_wages))
     air_keys = clean_air(tables.air_actions).select("ai_combined")
     water_keys = clean_water(tables.water_actions).select("ai_combined")
     return _union(
@@ -363,8 +380,11 @@ class Warehouse:
     """Warehouse tables stored as Parquet folders below ``root``.
 
     ``root`` must be a folder every executor can reach (HDFS, object store
-    or a shared mount). Writes go through Spark's commit protocol, so a
-    failed write leaves the previous content in place.
+    or a shared mount). Tables are replaced by switching to a new version
+    (see :mod:`countywatch.sources.store`), so a write that stops midway
+    leaves the previous content in place. Fact tables also store the landing
+    position of every row, which decides between a stored and a new row of
+    the same facility; ``read`` leaves it out.
     """
 
     TABLES = ("counties", "state_wages", "county_wages", "air", "water", "overview")
@@ -375,30 +395,52 @@ class Warehouse:
         self.rules = rules
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """Folder of the table's current version, or of its first one to come."""
+        folder = f"{self.root}/{name}"
+        return current_version(self.spark, folder) or next_version(self.spark, folder)
 
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
+        return current_version(self.spark, f"{self.root}/{name}") is not None
 
-    def read(self, name: str) -> DataFrame:
+    def stored(self, name: str) -> DataFrame:
+        """The table as stored, facts with their landing position."""
         return self.spark.read.parquet(self.path(name))
 
-    def append_new(self, name: str, rows: DataFrame, keys: list[str]) -> None:
+    def read(self, name: str) -> DataFrame:
+        rows = self.stored(name)
+        return rows.drop(*LANDING_ORDER) if name in FACT_TABLES else rows
+
+    def append_new(self, name: str, rows: DataFrame, keys: list[str], stored: DataFrame | None = None) -> None:
         """Append rows whose key is not stored yet; a replay adds nothing."""
         if self.exists(name):
-            rows = only_new_keys(rows, self.read(name), keys)
+            rows = only_new_keys(rows, stored if stored is not None else self.stored(name), keys)
         rows.write.mode("append").parquet(self.path(name))
 
-    def replace(self, name: str, rows: DataFrame, reads_itself: bool = False) -> None:
-        """Replace a table's whole content.
+    def fold_facts(self, name: str, rows: DataFrame) -> None:
+        """Fold fact rows with their landing position into the table ``name``.
 
-        When ``rows`` reads the table itself (a merge), set ``reads_itself``:
-        the rows are checkpointed first, so the overwrite no longer depends
-        on the files it replaces.
+        New facility keys are appended. A key whose stored row landed after
+        the new one (its snapshot came late) gets the new row, and the table
+        a new version. Either way one write decides, and folding the same
+        rows again changes nothing.
         """
-        if reads_itself:
-            rows = materialize(rows)
-        rows.write.mode("overwrite").parquet(self.path(name))
+        key = "ai_combined"
+        if not self.exists(name):
+            rows.write.mode("append").parquet(self.path(name))
+            return
+        stored = self.stored(name)
+        known = stored.select(key, F.struct(*LANDING_ORDER).alias("_stored_at"))
+        joined = materialize(rows.join(known, key, "left"))
+        new = joined.where(F.col("_stored_at").isNull()).drop("_stored_at")
+        earlier = joined.where(F.struct(*LANDING_ORDER) < F.col("_stored_at")).drop("_stored_at")
+        if earlier.isEmpty():
+            new.write.mode("append").parquet(self.path(name))
+        else:
+            self.replace(name, stored.join(earlier.select(key), key, "left_anti").unionByName(earlier).unionByName(new))
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Replace a table's whole content; ``rows`` may read the table itself."""
+        rows.write.parquet(next_version(self.spark, f"{self.root}/{name}"))
 
     def create_tables(self, names: tuple[str, ...] = TABLES, replace: bool = False) -> None:
         """Create empty tables with their declared schemas.
@@ -408,8 +450,8 @@ class Warehouse:
         """
         for name in names:
             if replace or not self.exists(name):
-                empty = self.spark.createDataFrame([], TABLE_SCHEMAS[name])
-                empty.write.mode("overwrite" if replace else "append").parquet(self.path(name))
+                schema = T.StructType(TABLE_SCHEMAS[name].fields + (POSITION if name in FACT_TABLES else []))
+                self.replace(name, self.spark.createDataFrame([], schema))
 
     def ensure_fact_tables(self) -> None:
         """Create empty fact tables where none are stored yet, so reports can
@@ -421,11 +463,27 @@ class Warehouse:
         so they can be queried with SQL."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         for name in self.TABLES:
-            if self.exists(name) and not self.spark.catalog.tableExists(f"{database}.{name}"):
+            if not self.exists(name):
+                continue
+            if self.spark.catalog.tableExists(f"{database}.{name}"):
+                self.spark.sql(f"ALTER TABLE `{database}`.`{name}` SET LOCATION '{self.path(name)}'")
+            else:
                 self.spark.catalog.createTable(f"{database}.{name}", path=self.path(name), source="parquet")
 
+    def with_current_ids(self, name: str) -> DataFrame:
+        """A stored table with each county under the id that it goes by now.
+
+        A new spelling of a known county can take over its name in reports;
+        rows stored before keep the id of the old spelling.
+        """
+        ids = broadcast_if_small(materialize(current_ids(self.read("counties"), self.rules)))
+        rows = self.read(name)
+        return rows.join(ids, "county_id", "left").withColumn("county_id", F.coalesce("_current", "county_id")).select(
+            *rows.columns)
+
     def frames(self) -> WarehouseFrames:
-        return WarehouseFrames(*(self.read(n) for n in self.TABLES[:5]), rules=self.rules)
+        return WarehouseFrames(self.read("counties"), self.read("state_wages"), self.with_current_ids("county_wages"),
+                               self.with_current_ids("air"), self.with_current_ids("water"), rules=self.rules)
 
     # -- loads -------------------------------------------------------------
 
@@ -449,17 +507,18 @@ class Warehouse:
         self.append_new("state_wages", state, ["year"])
         county = load_county_wages(tables.wage_sheet, lookup, self.rules)
         enforce(wage_rules(county, self.read("state_wages")), "county_wages")
-        self.append_new("county_wages", county, list(self.rules.county_wage_key))
-
-    def load_facts(self, tables: FeedTables, counties: DataFrame, lookup: DataFrame) -> None:
-        """Append air and water facts whose facility key is not stored yet."""
-        air = materialize(load_air(tables.air_actions, lookup, self.rules))
-        enforce(air_rules(air, counties), "air")
-        self.append_new("air", air, ["ai_combined"])
-
-        water = materialize(load_water(tables.water_actions, lookup, self.rules))
-        enforce(water_rules(water, counties), "water")
-        self.append_new("water", water, ["ai_combined"])
+        stored = self.with_current_ids("county_wages") if self.exists("county_wages") else None
+        self.append_new("county_wages", county, list(self.rules.county_wage_key), stored)
+
+    def load_fact_table(self, name: str, tables: FeedTables, counties: DataFrame, lookup: DataFrame) -> None:
+        """Check the first record of every facility and fold them into the stored table."""
+        if name == "air":
+            rows = materialize(load_air(tables.air_actions, lookup, self.rules, keep_order=True))
+            enforce(air_rules(rows, counties), name)
+        else:
+            rows = materialize(load_water(tables.water_actions, lookup, self.rules, keep_order=True))
+            enforce(water_rules(rows, counties), name)
+        self.fold_facts(name, rows)
 
     def lookup(self) -> DataFrame:
         """The stored dimension's key lookup, broadcast after a size check."""
@@ -470,7 +529,8 @@ class Warehouse:
         counties = self.load_counties(tables)
         lookup = self.lookup()
         self.load_wages(tables, lookup)
-        self.load_facts(tables, counties, lookup)
+        for name in FACT_TABLES:
+            self.load_fact_table(name, tables, counties, lookup)
         return self.frames()
 
 

@@ -1,4 +1,11 @@
-"""Small helpers for Parquet folders used as tables."""
+"""Parquet folders used as tables, replaced by switching versions.
+
+A table is a folder of version folders. Spark marks a version complete with
+its ``_SUCCESS`` file after the last part file, and the latest complete
+version is the table. Replacing a table writes the next version beside the
+current one, so a write that stops midway changes nothing and running reads
+keep their files. Old versions stay until someone removes them.
+"""
 
 from __future__ import annotations
 
@@ -13,3 +20,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
+
+
+def _versions(spark: SparkSession, folder: str, inside: str = "") -> list[int]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/version-*{inside}")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    names = [str(f.getPath()) for f in found or []]
+    return [int(n.removesuffix(inside).rpartition("version-")[2]) for n in names]
+
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """Path of the table's latest complete version, None if there is none."""
+    complete = _versions(spark, folder, "/_SUCCESS")
+    return f"{folder}/version-{max(complete):06d}" if complete else None
+
+
+def next_version(spark: SparkSession, folder: str) -> str:
+    """Path for the next version; numbers of unfinished ones are not used again."""
+    return f"{folder}/version-{max(_versions(spark, folder), default=0) + 1:06d}"

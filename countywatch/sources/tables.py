@@ -62,6 +62,12 @@ FETCH_LOG = T.StructType([
     T.StructField("elapsed_ms", T.IntegerType()),
 ])
 
+FETCH_PAGES = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("body", T.StringType()),
+])
+
 WAGE_SHEET = T.StructType([
     T.StructField("date_created", T.StringType()),
     T.StructField("year", T.StringType()),
@@ -74,6 +80,7 @@ SCHEMAS = {
     "water_actions": WATER_ACTIONS,
     "landed_files": LANDED_FILES,
     "fetch_log": FETCH_LOG,
+    "fetch_pages": FETCH_PAGES,
     "wage_sheet": WAGE_SHEET,
 }
 
@@ -110,6 +117,10 @@ class FeedTables:
     def fetch_log(self) -> DataFrame:
         return read_table(self.spark, self.source_dir, "fetch_log")
 
+    @property
+    def fetch_pages(self) -> DataFrame:
+        return read_table(self.spark, self.source_dir, "fetch_pages")
+
     @property
     def wage_sheet(self) -> DataFrame:
         return read_table(self.spark, self.source_dir, "wage_sheet")

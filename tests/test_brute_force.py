@@ -18,10 +18,11 @@ from tests.conftest import as_rows, duck_rows
 
 def test_forecast_matches_least_squares(spark, sf_dir):
     counts = {}
+    fetched = FeedTables(spark, sf_dir).fetch_log.where("status = 200").collect()
+    latest = max(r["requested_at"] for r in fetched).year - 1  # the last fetched year is not over
     for county, year, n, _ in duck_rows(sf_dir, W.ENFORCEMENT_SUMMARY_SQL):
-        if 1900 <= year <= 2100:
+        if 1900 <= year <= latest:
             counts.setdefault(county, {})[year] = n
-    latest = max(y for c in counts.values() for y in c)
     got = {r["county"]: r for r in reports.county_action_forecast(spark, sf_dir).collect()}
     assert set(got) == set(counts)
     for county, by_year in counts.items():
@@ -29,11 +30,11 @@ def test_forecast_matches_least_squares(spark, sf_dir):
         ys = [by_year.get(y, 0) for y in years]
         if len(years) > 1:
             slope, intercept = np.polyfit(years, ys, 1)
-            want = max(intercept + slope * (latest + 1), 0.0)
+            want = max(intercept + slope * (latest + 2), 0.0)
         else:
             want = float(ys[0])
         r = got[county]
-        assert r["forecast_year"] == latest + 1 and r["history_years"] == len(years)
+        assert r["forecast_year"] == latest + 2 and r["history_years"] == len(years)
         assert abs(r["forecast"] - want) < 1e-6 * max(1.0, abs(want)) + 1e-6
         assert r["last_count"] == ys[-1]
 
