@@ -34,7 +34,7 @@ def escape(text: str) -> str:
 
 
 def unescape(text: str) -> str:
-    return _ESCAPED.sub(lambda m: m[0][:-1], text)
+    return _ESCAPED.sub(lambda m: m[0][:-1], text) if "\\" in text else text
 
 
 def _write(role: str, text: str) -> str:
