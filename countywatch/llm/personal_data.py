@@ -207,6 +207,7 @@ def summarize(found: DataFrame) -> DataFrame:
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(
             ":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("personal_data", lambda x, k=kind: x["base"] & (x["kind"] == k))).cast("long").alias(f"n_{kind}")
-              for kind in BASE_KINDS]
-    return found.select("doc_id", *counts, F.sha2(joined(True), 256).alias("base_sha256"), joined(False).alias("spans"))
+    def count(kind: str):
+        return F.size(F.filter("personal_data", lambda x: x["base"] & (x["kind"] == kind))).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(joined(True), 256).alias("base_sha256"), joined(False).alias("spans"))

@@ -47,5 +47,13 @@ def test_model_adds_keys_and_keeps_fixed_formats(spark):
     assert summary.count() == len(rows) + len(odd_rows())
 
 
+def test_summary_counts_each_kind(spark):
+    text = f"{EMAIL} {EMAIL} 10.0.0.1 {PHONE} {EMAIL} {CARD}, {CARD}"
+    docs = spark.createDataFrame([(1, text, "s", 1), (2, None, "s", 1)], SCHEMA)
+    found = p.summarize(p.find_personal_data(docs, p.SpanModel([]))).orderBy("doc_id").collect()
+    assert [tuple(r)[:5] for r in found] == [(1, 3, 1, 2, 1), (2, 0, 0, 0, 0)]
+    assert found[0]["spans"].startswith(f"email:0:{len(EMAIL)},")
+
+
 def test_redact_joins_overlapping_spans():
     assert p.redact("abcdefgh", [(1, 3), (2, 5), (6, 7)]) == "a***f***h"
