@@ -40,10 +40,12 @@ _WORD = re.compile(r"[^\W\d_]+")
 def learn_evidence(labelled: DataFrame) -> dict[str, float]:
     """Log-odds per word, and per beginning (written ``abcd*``), from ``text`` and ``toxic``."""
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    keys = [words] + [F.array_distinct(F.transform(F.filter(words, lambda w, n=n: F.length(w) > n),
-                                                   lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("*"))))
-                      for n in PREFIXES]
-    counts = (labelled.select(F.explode(F.concat(*keys)).alias("key"), F.col("toxic").cast("long").alias("toxic"))
+
+    def beginnings(n: int):
+        longer = F.filter(words, lambda w: F.length(w) > n)
+        return F.array_distinct(F.transform(longer, lambda w: F.concat(F.substring(w, 1, n), F.lit("*"))))
+
+    counts = (labelled.select(F.explode(F.concat(words, *map(beginnings, PREFIXES))).alias("key"), F.col("toxic").cast("long").alias("toxic"))
               .where("key != ''").groupBy("key").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n")))
     evidence = F.log((F.col("bad") + 0.5) / (F.col("n") - F.col("bad") + 0.5))
     rows = (counts.where("bad >= 8").withColumn("evidence", evidence).where(F.col("evidence") >= LEAST)
