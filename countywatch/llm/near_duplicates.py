@@ -7,15 +7,16 @@ own. Neighbours there share a long prefix, and two sets with a Jaccard
 similarity of 0.85 miss the first three hashes in all 16 trees once in about
 four million cases.
 
-How deep a tree is read depends on the region. Where few documents share a
-prefix, all of them are candidates of each other. A crowded region is read
-deeper until its parts are small. So that this loses no link between the
-parts, all documents of a crowded region are also compared with its centre,
-the document with the commonest deep prefix: large groups of near copies
-scatter around the text they were made from.
-
-Candidates are confirmed on the full sets. Of a group that hangs together
-already, no further pair is compared.
+How deep a tree is read depends on the region. A document is compared with
+the next 256 in the sorted order that share its first three hashes. Where few
+documents do, these are all of them; in a crowded region they are those with
+the longest common prefix. So the work grows with the number of documents, also
+where a large share of them are copies of one text.
+
+Comparing signatures only proposes pairs; links are confirmed on the full
+sets. First each document is held against its likeliest and its best-connected
+neighbour, which joins most groups. Then the likely pairs that still lie in
+different groups are confirmed, all of them.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ from pyspark.sql import functions as F
 from countywatch.operators.graph import connected_components
 from countywatch.operators.joins import broadcast_if_small, materialize
 
-HASHES, TREES, DEPTHS = 48, 16, (3, 6, 12, 24, 48)
-CROWDED = 256       # documents; larger regions are read deeper
+HASHES, TREES = 48, 16
+NEIGHBOURS = 256    # next documents in a tree's order that each one is compared with
 # Fewer equal hashes than this mean a similarity of under 0.85, save once in 50,000 pairs.
 LIKELY_HASHES = 30
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -102,38 +103,93 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
         sign, "doc_id long, n_shingles long, node binary, signature array<int>")
 
 
-def _prefix(tree: Column, depth: int) -> Column:
-    """Hash of the first ``depth`` hashes in the order of ``tree``, which begins at its own three."""
-    turned = F.concat(F.slice("signature", 3 * tree + 1, HASHES), F.slice("signature", F.lit(1), 3 * tree))
-    return F.xxhash64(tree, F.slice(turned, 1, depth))
-
-
-def candidate_pairs(nodes: DataFrame, crowded: int = CROWDED) -> DataFrame:
-    """Distinct (a, b), a < b, of nodes that are neighbours in some tree of the forest."""
-    trees = nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    members = trees.select("node", *[_prefix(F.col("tree"), d).alias(f"at{d}") for d in DEPTHS])
-    shared = members.groupBy("at3").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    region = materialize(members.join(shared, "at3"))
-    found = []
-    for depth, deeper in zip(DEPTHS, (*DEPTHS[1:], None)):
-        key = f"at{depth}"
-        small = region.where(F.col("n") <= crowded).select(key, "node")
-        found.append(small.select(key, F.col("node").alias("a")).join(
-            small.select(key, F.col("node").alias("b")), key).where("a < b").select("a", "b"))
-        region = region.where(F.col("n") > crowded)
-        if region.isEmpty():
+def _turned() -> Column:
+    """The signature in the order of ``tree``, which begins at its own three hashes."""
+    first = 3 * F.col("tree")
+    return F.concat(F.slice("signature", first + 1, HASHES), F.slice("signature", F.lit(1), first))
+
+
+def shared_regions(nodes: DataFrame) -> DataFrame:
+    """(region, tree, node) wherever a node shares the first three hashes of a tree with another."""
+    places = nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
+        F.xxhash64("tree", F.slice(_turned(), 1, 3)).alias("region"), "tree", "node")
+    shared = places.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("region")
+    return places.join(shared, "region", "left_semi")
+
+
+def _likely(region: np.ndarray, signature: np.ndarray, seen: int, reach: int) -> tuple[np.ndarray, ...]:
+    """Positions i < j of likely pairs and their equal hashes; j is not among the first ``seen`` rows."""
+    found = [(np.empty(0, np.int64),) * 3]
+    for apart in range(1, min(reach, len(region) - 1) + 1):
+        i = np.flatnonzero(region[apart:] == region[:-apart])
+        if not len(i):
             break
-        parts = region.groupBy(key, "at24").agg(F.count(F.lit(1)).alias("c"), F.min("node").alias("centre"))
-        centres = parts.groupBy(key).agg(F.max(F.struct("c", "centre"))["centre"].alias("centre"))
-        found.append(region.join(centres, key).where(F.col("node") != F.col("centre")).select(
-            F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")))
-        if deeper:
-            sizes = region.groupBy(f"at{deeper}").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-            region = materialize(region.drop("n").join(sizes, f"at{deeper}"))
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.unionByName(more)
-    return pairs.distinct()
+        i = i[i + apart >= seen]
+        equal = (signature[i] == signature[i + apart]).sum(1)
+        likely = equal >= LIKELY_HASHES
+        found.append((i[likely], i[likely] + apart, equal[likely]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _in_order(regions: DataFrame, nodes: DataFrame, *more: str) -> DataFrame:
+    """The trees' sorted orders. Tasks take ranges of them, so a crowded region spreads over many."""
+    order = ["region", "signature", "node"]
+    rows = regions.join(nodes, "node").select("region", _turned().alias("signature"), "node", *more)
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _windows(batches: Iterator[pd.DataFrame], reach: int) -> Iterator[tuple]:
+    """(rows, i, j, equal) for each batch, which is preceded by the last rows before it."""
+    before = None
+    for batch in batches:
+        rows = batch if before is None else pd.concat([before, batch], ignore_index=True)
+        if len(rows):
+            signature = np.concatenate(rows["signature"].to_numpy()).reshape(len(rows), -1)
+            yield rows, *_likely(rows["region"].to_numpy(), signature, len(rows) - len(batch), reach)
+        before = rows.iloc[-reach:]
+
+
+def _chosen(rows: pd.DataFrame, i: np.ndarray, j: np.ndarray, equal: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Each row's likeliest and its best-connected partner."""
+    degree = np.bincount(i, minlength=len(rows)) + np.bincount(j, minlength=len(rows))
+    pair, node = np.arange(len(i)), rows["node"].to_numpy()
+    for for_i, for_j in ((equal, equal), (degree[j], degree[i])):
+        top = np.full(len(rows), -1, np.int64)
+        np.maximum.at(top, i, for_i * len(i) + pair)
+        np.maximum.at(top, j, for_j * len(i) + pair)
+        at = np.flatnonzero(top >= 0)
+        best = top[at] % len(i)
+        peer = i[best] + j[best] - at
+        yield pd.DataFrame({"node": node[at], "peer": node[peer], "equal": equal[best], "degree": degree[peer]})
+
+
+def first_pairs(regions: DataFrame, nodes: DataFrame, reach: int = NEIGHBOURS) -> DataFrame:
+    """Distinct (a, b), a < b: each node with its likeliest and its best-connected neighbour in all trees."""
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, i, j, equal in _windows(batches, reach):
+            if len(i):
+                yield from _chosen(rows, i, j, equal)
+
+    chosen = _in_order(regions, nodes).mapInPandas(choose, "node binary, peer binary, equal long, degree long")
+    best = chosen.groupBy("node").agg(F.max(F.struct("equal", "degree", "peer"))["peer"].alias("likeliest"),
+                                      F.max(F.struct("degree", "equal", "peer"))["peer"].alias("connected"))
+    pairs = best.select("node", F.explode(F.array("likeliest", "connected")).alias("peer"))
+    return pairs.select(F.least("node", "peer").alias("a"), F.greatest("node", "peer").alias("b")).distinct()
+
+
+def pairs_between_groups(regions: DataFrame, nodes: DataFrame, groups: DataFrame, reach: int = NEIGHBOURS) -> DataFrame:
+    """Distinct (a, b), a < b: all likely neighbours that lie in different ``groups`` (node, component)."""
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, i, j, _ in _windows(batches, reach):
+            node, group = rows["node"].to_numpy(), rows["component"].to_numpy()
+            apart = group[i] != group[j]
+            a, b = node[i[apart]], node[j[apart]]
+            yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+
+    grouped = materialize(regions.join(groups, "node"))
+    mixed = grouped.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+    open_regions = materialize(grouped.join(mixed.where("x != y").select("region"), "region", "left_semi"))
+    return _in_order(open_regions, nodes, "component").mapInPandas(compare, "a binary, b binary").distinct()
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
@@ -170,24 +226,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 3)
     nodes = rows.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
     nodes = materialize(nodes)
-    pairs = candidate_pairs(nodes)
-    for end in ("a", "b"):
-        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("signature").alias(f"of_{end}")), end)
-    equal = F.size(F.filter(F.zip_with("of_a", "of_b", lambda x, y: x == y), lambda same: same))
-    pairs = materialize(pairs.select("a", "b", equal.cast("int").alias("equal")).where(F.col("equal") >= LIKELY_HASHES))
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    regions = materialize(shared_regions(nodes))
+    signed = nodes.select("node", "signature")
+    first = materialize(first_pairs(regions, signed))
+    ends = materialize(first.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     sets = materialize(shingle_sets(docs, materialize(nodes.join(ends, "node").select("doc_id", "node")), shingle_words))
-
-    # First each node's likeliest pair, then those that still join two groups.
-    likeliest = [pairs.groupBy(end).agg(F.max(F.struct("equal", other)).alias("m")).select(end, F.col(f"m.{other}"))
-                 .select("a", "b") for end, other in (("a", "b"), ("b", "a"))]
-    first = materialize(likeliest[0].unionByName(likeliest[1]).distinct())
     links = materialize(confirm(first, sets, percent))
     groups = materialize(connected_components(ends, links))
-    rest = pairs.select("a", "b").join(first, ["a", "b"], "left_anti")
-    for end in ("a", "b"):
-        rest = rest.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"in_{end}")), end)
-    more = confirm(rest.where("in_a != in_b").select("a", "b"), sets, percent)
+    more = confirm(pairs_between_groups(regions, signed, groups), sets, percent)
     groups = connected_components(ends, links.unionByName(more))
 
     placed = nodes.select("node", "doc_id").join(groups, "node", "left").select(
