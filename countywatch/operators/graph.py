@@ -4,7 +4,8 @@ Groups such as "all facilities at one site" are turned into star edges
 (each member linked to the group's smallest member), never into all pairs,
 so a group of k members costs k edges. Components are then found by
 contraction: each task first replaces its own edges by a spanning forest of
-stars; then, round by round, each node picks the first among itself and its
+stars, and the remaining edges are gathered into tasks of a stated size, which
+do the same; then, round by round, each node picks the first among itself and its
 neighbours, and all edges are carried over to the picked nodes. Every other
 round draws a new random order. Whatever the ids and the shape of the graph,
 such a round removes a constant share of the nodes on average, so the number
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 
 from countywatch.operators.joins import materialize
 
+EDGES_PER_TASK = 100_000
+
 
 def star_edges(members: DataFrame, group_col: str, node_col: str) -> DataFrame:
     """(src, dst) edges linking every member of a group to its smallest member."""
@@ -79,6 +82,8 @@ def contract(edges: DataFrame) -> DataFrame:
 
     schema = f"src {edges.schema['src'].dataType.simpleString()}, dst {edges.schema['dst'].dataType.simpleString()}"
     edges = materialize(tidy(edges).mapInPandas(_task_forest, schema))
+    # Many nearly empty tasks find little; fewer and fuller ones save rounds.
+    edges = materialize(edges.coalesce(edges.count() // EDGES_PER_TASK + 1).mapInPandas(_task_forest, schema))
     rounds = []
     while not edges.isEmpty():
         picks = materialize(_picks(edges, len(rounds)))
