@@ -133,9 +133,10 @@ def _likely(region: np.ndarray, signature: np.ndarray, seen: int, reach: int) ->
 
 def _in_order(regions: DataFrame, nodes: DataFrame, *more: str) -> DataFrame:
     """The trees' sorted orders. Tasks take ranges of them, so a crowded region spreads over many."""
-    order = ["region", "signature", "node"]
     rows = regions.join(nodes, "node").select("region", _turned().alias("signature"), "node", *more)
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The next three hashes suffice to part a region; whole signatures would burden the driver, which sets the ranges.
+    deeper = [F.col("signature")[k] for k in (3, 4, 5)]
+    return rows.repartitionByRange("region", *deeper, "node").sortWithinPartitions("region", "signature", "node")
 
 
 def _windows(batches: Iterator[pd.DataFrame], reach: int) -> Iterator[tuple]:
