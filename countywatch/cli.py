@@ -2,6 +2,7 @@
 
     python -m countywatch refresh  --source DIR --warehouse DIR
     python -m countywatch report   --source DIR --name overview --out DIR [--format csv]
+                                    [--county TEXT] [--year YEAR] [--feed air|water] [--limit ROWS]
     python -m countywatch daily    --source DIR --out DIR
 
 Under spark-submit the cluster's session settings apply; ``spark.checkpoint.dir``
@@ -11,6 +12,7 @@ must name shared storage.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from countywatch.plans import facilities, fetches, jobs, profiling, reports, wages, water_cases
@@ -19,6 +21,7 @@ from countywatch.sources.files import write_csv
 
 REPORTS = {
     "overview": reports.overview,
+    "overview_page": reports.overview_page,
     "enforcement_summary": reports.enforcement_summary,
     "list_counties": reports.list_counties,
     "list_wages": reports.list_wages,
@@ -31,6 +34,22 @@ REPORTS = {
     "facility_history": facilities.facility_history,
 }
 
+# Report argument that each option sets; a report takes the options that its function has arguments for.
+FILTERS = {"county": ("county", "name"), "year": ("year",), "feed": ("source",), "limit": ("limit",)}
+
+
+def report_filters(name: str, options: dict) -> dict:
+    """Arguments of the report ``name`` from the given options; an option it lacks is an error."""
+    accepted = inspect.signature(REPORTS[name]).parameters
+    chosen = {}
+    for option, arguments in FILTERS.items():
+        argument = next((a for a in arguments if a in accepted), None)
+        if argument:
+            chosen[argument] = options[option]
+        elif options[option] is not None:
+            raise ValueError(f"the report {name} has no filter --{option}")
+    return chosen
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="countywatch")
@@ -43,17 +62,26 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("--name", required=True, choices=sorted(REPORTS))
     report.add_argument("--out", required=True)
     report.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    report.add_argument("--county", help="only counties whose name contains this text")
+    report.add_argument("--year", type=int)
+    report.add_argument("--feed", choices=["air", "water"])
+    report.add_argument("--limit", type=int, help="first rows in the report's order")
     daily = sub.add_parser("daily", help="land and clean each feed's current snapshot")
     daily.add_argument("--source", required=True)
     daily.add_argument("--out", required=True)
     args = parser.parse_args(argv)
+    if args.command == "report":
+        try:
+            filters = report_filters(args.name, vars(args))
+        except ValueError as error:
+            parser.error(str(error))
 
     spark = get_session()
     if args.command == "refresh":
         rows = jobs.refresh_warehouse(spark, args.source, args.warehouse).count()
         print(f"stored overview: {rows} rows")
     elif args.command == "report":
-        df = REPORTS[args.name](spark, args.source)
+        df = REPORTS[args.name](spark, args.source, **filters)
         if args.format == "csv":
             write_csv(df, args.out)
         else:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from countywatch import cli
 from tests import fixtures as fx
 from tests.conftest import as_rows
@@ -19,3 +21,13 @@ def test_report_and_refresh_commands(spark, scratch_dir):
                      "--format", "csv"]) == 0
     assert spark.read.option("header", True).csv(csv_out).count() == len(fx.SUMMARY)
     assert cli.main(["refresh", "--source", src, "--warehouse", os.path.join(scratch_dir, "wh")]) == 0
+
+
+def test_report_filters(spark, scratch_dir):
+    src = fx.write_tables(spark, os.path.join(scratch_dir, "filtered_src"))
+    out = os.path.join(scratch_dir, "filtered")
+    assert cli.main(["report", "--source", src, "--name", "enforcement_summary", "--out", out,
+                     "--county", "alder", "--year", "2021", "--feed", "air", "--limit", "1"]) == 0
+    assert as_rows(spark.read.parquet(out)) == [("Alder", 2021, 1, "air")]  # the other fact of that year is water
+    with pytest.raises(SystemExit):
+        cli.main(["report", "--source", src, "--name", "null_profile", "--out", out, "--year", "2021"])
