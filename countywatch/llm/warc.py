@@ -77,8 +77,7 @@ def candidates(spark: SparkSession, path: str) -> DataFrame:
                       F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("nth"))
               .withColumn("bytes", F.octet_length("value") + len(MAGIC))
               .withColumn("header_bytes", F.octet_length(F.substring_index("value", "\r\n\r\n", 1)))
-              .withColumn("header", F.when(F.col("header_bytes") < 65_536, F.concat(
-                  F.lit("\r\n"), F.substring_index("value", "\r\n\r\n", 1))))
+              .withColumn("header", F.concat(F.lit("\r\n"), F.substring_index("value", "\r\n\r\n", 1)))
               .withColumn("http", F.regexp_extract("value", r"\r\n\r\nHTTP/1[^\r]*(?:\r\n[^\r]+)*?\r\nContent-Length: (\d{1,18})", 1)))
     found = materialize(pieces.select(
         "file", "block", "nth", "bytes", "header_bytes", _field("WARC-Type").alias("record_type"),

@@ -22,6 +22,16 @@ def test_archives_return_every_page(spark, scratch_dir):
     assert got == sorted(want, key=repr)
 
 
+def test_a_long_url_ends_no_archive(spark, scratch_dir):
+    # Made-up pages; the second has its picture in the url.
+    rows = [(1, "u", "first"), (2, "data:image/png;base64," + "A" * 100_000, "second"), (3, "v", "third"), (4, "w", "last")]
+    path = os.path.join(scratch_dir, "archives")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), path)
+    got = warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type").collect()
+    assert sorted(map(tuple, got)) == [(page, len(html), hashlib.sha1(html.encode()).hexdigest(), "response")
+                                       for page, _, html in rows]
+
+
 def test_no_pages(spark, scratch_dir):
     path = os.path.join(scratch_dir, "none")
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
