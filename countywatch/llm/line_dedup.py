@@ -1,14 +1,18 @@
 """Delete passages of lines that repeat an earlier place of the corpus.
 
-Fingerprints are chosen by winnowing. The grams of a document start at every
-line and reach over 25 words; of all grams that start within 25 words, the
-one with the smallest hash is a fingerprint. Two places that share a run of
-lines of 50 words or more choose the same fingerprints in it, so such a run
-is never missed. Each fingerprint is compared with its first occurrence in
-the corpus (by ``doc_id``, then place), the match is extended line by line to
-both sides, and the matched lines are deleted. A run that goes on beyond the
-next 25 words holds another fingerprint, which bounds every extension. A
-deleted line always has an equal earlier one, so the first copy stays.
+A run of lines of 50 words or more that occurred before is always deleted. At
+every line the shortest such run that starts there is hashed, and the shortest
+that ends there; together they cover every longer run. Each is looked up on
+its own, so it does not matter whether its lines also occur elsewhere, apart
+or in other company.
+
+Shorter passages are found by fingerprints, which are chosen by winnowing. The
+grams of a document start at every line and reach over 25 words; of all grams
+that start within 25 words, the one with the smallest hash is a fingerprint.
+Each fingerprint is compared with its first occurrence in the corpus (by
+``doc_id``, then place), the match is extended line by line to both sides, by
+25 words' worth of lines at most, and the matched lines are deleted. A deleted
+line always has an equal earlier one, so the first copy stays.
 
 Everything is built-in functions. Only hashes of lines are shuffled, except
 where a document loses lines: its text then meets their numbers once. A
@@ -41,13 +45,42 @@ def line_hashes(docs: DataFrame) -> DataFrame:
     ).dropDuplicates(_KEY)
 
 
-def fingerprints(lines: DataFrame, gram_words: int = GRAM_WORDS, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """(doc_id, text_hash, line, n_lines, gram): the winnowed grams; ``line`` counts from 0."""
+def _placed(lines: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, line, h, words, at): each line with the number of words before it."""
     rows = lines.select(*_KEY, F.posexplode("lines").alias("line", "x")).select(
         *_KEY, "line", F.col("x.h").alias("h"), F.col("x.words").cast("long").alias("words"))
+    so_far = Window.partitionBy(*_KEY).orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn("at", F.sum("words").over(so_far) - F.col("words"))
+
+
+def repeated_runs(lines: DataFrame, run_words: int) -> DataFrame:
+    """(doc_id, text_hash, gone): the lines of each shortest run of ``run_words`` words that occurred before."""
+    doc = Window.partitionBy(*_KEY)
+    from_here = doc.orderBy("at").rangeBetween(0, run_words - 1)
+    up_to_here = doc.orderBy("end").rangeBetween(1 - run_words, 0)
+
+    def run(frame):
+        hashes = F.collect_list("h").over(frame)
+        # Two hashes, since no lines are compared afterwards.
+        return F.when(F.sum("words").over(frame) >= run_words, F.struct(
+            F.min("line").over(frame).alias("line"), F.size(hashes).alias("n_lines"),
+            F.xxhash64(hashes).alias("run"), F.hash(hashes).alias("check")))
+
+    rows = _placed(lines).withColumn("end", F.col("at") + F.col("words"))
+    rows = rows.select(*_KEY, run(from_here).alias("x"), run(up_to_here).alias("y"))
+    runs = materialize(rows.select(*_KEY, F.explode(F.array_compact(F.array_distinct(F.array("x", "y")))).alias("r"))
+                       .select(*_KEY, "r.*"))
+    place = F.struct(*_KEY, "line")
+    first = (runs.groupBy("run", "check").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+             .where("first < last").drop("last"))
+    return runs.join(first, ["run", "check"]).where(place > F.col("first")).select(
+        *_KEY, F.sequence("line", F.col("line") + F.col("n_lines") - 1).alias("gone"))
+
+
+def fingerprints(lines: DataFrame, gram_words: int = GRAM_WORDS, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """(doc_id, text_hash, line, n_lines, gram): the winnowed grams; ``line`` counts from 0."""
+    rows = _placed(lines)
     doc = Window.partitionBy(*_KEY)
-    so_far = doc.orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("at", F.sum("words").over(so_far) - F.col("words"))
     grams = F.collect_list("h").over(doc.orderBy("at").rangeBetween(0, gram_words - 1))
     rows = rows.withColumn("n_lines", F.size(grams)).withColumn("gram", F.xxhash64(grams)).drop("h")
     least = F.min("gram").over(doc.orderBy("at").rangeBetween(0, window_words - 1))
@@ -89,8 +122,9 @@ def repeated_lines(docs: DataFrame, gram_words: int = GRAM_WORDS, window_words:
     ahead = matching(F.slice("here", line + 1, reach), F.slice("there", other + 1, reach))
     # A gram's hash may collide; only lines that are equal themselves go.
     gone = F.when(ahead > 0, F.sequence(line - back, line + ahead - 1)).otherwise(F.array().cast("array<int>"))
-    return (pairs.select(*_KEY, F.explode(gone).alias("gone"))
-            .groupBy(*_KEY).agg(F.collect_set("gone").alias("gone")))
+    found = pairs.select(*_KEY, gone.alias("gone")).where(F.size("gone") > 0)
+    found = found.unionByName(repeated_runs(lines, gram_words + window_words))
+    return found.groupBy(*_KEY).agg(F.array_distinct(F.flatten(F.collect_set("gone"))).alias("gone"))
 
 
 def dedup_lines(docs: DataFrame, gram_words: int = GRAM_WORDS, window_words: int = WINDOW_WORDS) -> DataFrame:

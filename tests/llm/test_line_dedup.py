@@ -26,6 +26,20 @@ def test_later_passages_go_and_first_ones_stay(spark):
     assert all(got[r[0], r[3]] == (r[1], 0) for r in odd_rows())
 
 
+def test_a_passage_around_a_common_line_goes_whole(spark):
+    """The line in the middle occurs earlier on its own, the whole passage only later."""
+    rng = random.Random(5)
+    rows, want = [], {}
+    for i in range(0, 60, 3):
+        before, common, after = prose(rng, 12), prose(rng, 30), prose(rng, 12)
+        own = [prose(rng, 20) for _ in range(6)]
+        texts = [own[0], common, own[1]], [own[2], before, common, after, own[3]], [own[4], before, common, after, own[5]]
+        rows += [(i + k, "\n".join(text), "s", i + k) for k, text in enumerate(texts)]
+        want[i + 2] = "\n".join(own[4:])
+    got, _ = _result(spark, rows)
+    assert {i: got[i, i][0] for i in want} == want
+
+
 def test_a_copy_becomes_empty(spark):
     rng = random.Random(2)
     text = "\n".join(prose(rng, 30) for _ in range(5))
