@@ -7,16 +7,18 @@ own. Neighbours there share a long prefix, and two sets with a Jaccard
 similarity of 0.85 miss the first three hashes in all 16 trees once in about
 four million cases.
 
-How deep a tree is read depends on the region. A document is compared with
-the next 256 in the sorted order that share its first three hashes. Where few
-documents do, these are all of them; in a crowded region they are those with
-the longest common prefix. So the work grows with the number of documents, also
-where a large share of them are copies of one text.
+A region is all documents that share the first three hashes of a tree. First a
+document is compared with the next 256 of its region in the sorted order. Where
+few documents share a region, these are all of them; in a crowded region they
+are those with the longest common prefix.
 
 Comparing signatures only proposes pairs; links are confirmed on the full
 sets. First each document is held against its likeliest and its best-connected
-neighbour, which joins most groups. Then the likely pairs that still lie in
-different groups are confirmed, all of them.
+neighbour, which joins most groups. Then all likely pairs of small regions that
+still lie in different groups are confirmed. In crowded regions the full sets
+of all documents in different groups are compared, block by block. Documents of
+a region's main group meet only those outside it, so this costs little where
+the first comparison joined nearly all.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ from countywatch.operators.joins import broadcast_if_small, materialize
 
 HASHES, TREES = 48, 16
 NEIGHBOURS = 256    # next documents in a tree's order that each one is compared with
+BLOCK_ROWS, BLOCK_SHINGLES = 500, 1_000_000  # of a crowded region that are compared in one piece, about
 # Fewer equal hashes than this mean a similarity of under 0.85, save once in 50,000 pairs.
 LIKELY_HASHES = 30
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -110,11 +113,11 @@ def _turned() -> Column:
 
 
 def shared_regions(nodes: DataFrame) -> DataFrame:
-    """(region, tree, node) wherever a node shares the first three hashes of a tree with another."""
+    """(region, tree, node, n) wherever a node shares the first three hashes of a tree with others; n nodes do."""
     places = nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
         F.xxhash64("tree", F.slice(_turned(), 1, 3)).alias("region"), "tree", "node")
-    shared = places.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("region")
-    return places.join(shared, "region", "left_semi")
+    shared = places.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return places.join(shared, "region")
 
 
 def _likely(region: np.ndarray, signature: np.ndarray, seen: int, reach: int) -> tuple[np.ndarray, ...]:
@@ -132,11 +135,11 @@ def _likely(region: np.ndarray, signature: np.ndarray, seen: int, reach: int) ->
 
 
 def _in_order(regions: DataFrame, nodes: DataFrame, *more: str) -> DataFrame:
-    """The trees' sorted orders. Tasks take ranges of them, so a crowded region spreads over many."""
-    rows = regions.join(nodes, "node").select("region", _turned().alias("signature"), "node", *more)
+    """The trees' sorted orders. Tasks take ranges of them; only a crowded region spreads over several."""
+    rows = regions.join(nodes, "node").select("region", _turned().alias("signature"), "node", "n", *more)
     # The next three hashes suffice to part a region; whole signatures would burden the driver, which sets the ranges.
-    deeper = [F.col("signature")[k] for k in (3, 4, 5)]
-    return rows.repartitionByRange("region", *deeper, "node").sortWithinPartitions("region", "signature", "node")
+    deeper = [F.when(F.col("n") > NEIGHBOURS, x) for x in (*[F.col("signature")[k] for k in (3, 4, 5)], F.col("node"))]
+    return rows.repartitionByRange("region", *deeper).sortWithinPartitions("region", "signature", "node").drop("n")
 
 
 def _windows(batches: Iterator[pd.DataFrame], reach: int) -> Iterator[tuple]:
@@ -216,6 +219,55 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where(100 * both >= percent * union).select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
+def _joining(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links (src, dst) that join the groups of two blocks, as few as connect all that are linked."""
+    node, sizes = rows["node"].to_numpy(), rows["shingles"].map(len).to_numpy()
+    left = np.flatnonzero(rows["block"] == rows["low"])
+    right = np.flatnonzero(rows["block"] == rows["high"])
+    label = np.unique(rows["component"].to_numpy(), return_inverse=True)[1]
+    # Only shingles that several sets hold count; a matrix product counts them for all pairs.
+    _, column, count = np.unique(np.concatenate(rows["shingles"].to_numpy()), return_inverse=True, return_counts=True)
+    several = count[column] > 1
+    owner, column = np.repeat(np.arange(len(rows)), sizes)[several], (np.cumsum(count > 1) - 1)[column[several]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    both = np.zeros((len(left), len(right)))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        part = slice(*np.searchsorted(column, (start, start + 4096)))
+        holds = np.zeros((len(rows), 4096), np.float32)
+        holds[owner[part], column[part] - start] = 1
+        both += holds[left] @ holds[right].T
+    linked = 100 * both >= percent * (sizes[left][:, None] + sizes[right] - both)
+    linked &= label[left][:, None] != label[right]
+    found = []
+    for i in np.flatnonzero(linked.any(1)):
+        at, peers = left[i], right[linked[i]]
+        groups, first = np.unique(label[peers], return_index=True)
+        found += [(node[at], node[peer]) for peer in peers[first[groups != label[at]]]]
+        label[np.isin(label, groups)] = label[at]
+    return pd.DataFrame(found, columns=["src", "dst"])
+
+
+def links_in_crowds(crowds: DataFrame, nodes: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(src, dst): links that join all linked ``groups`` of each region in ``crowds`` (region, node)."""
+    load = F.lit(1 / BLOCK_ROWS) + F.col("n_shingles") / BLOCK_SHINGLES
+    members = materialize(crowds.select("region", "node").join(groups, "node").join(
+        nodes.select("node", load.alias("load")), "node"))
+    main = F.max(F.struct("load", "component"))
+    parts = (members.groupBy("region", "component").agg(F.sum("load").alias("load"))
+             .groupBy("region").agg(main.alias("main"), F.sum("load").alias("load"), F.count(F.lit(1)).alias("n")).where("n > 1")
+             .select("region", F.col("main.component").alias("main"), F.ceil("main.load").alias("inside"),
+                     F.greatest(F.ceil(F.col("load") - F.col("main.load")), F.lit(1)).alias("outside")))
+    rows = members.join(broadcast_if_small(materialize(parts)), "region")
+    is_main, drawn = F.col("component") == F.col("main"), F.xxhash64("node")
+    block = F.when(is_main, F.col("outside") + F.pmod(drawn, "inside")).otherwise(F.pmod(drawn, "outside"))
+    others = F.col("outside") + F.when(is_main, 0).otherwise(F.col("inside")) - 1
+    rows = rows.select("region", "node", "component", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), others)).alias("other"))
+    rows = rows.select("region", "node", "component", "block", F.least("block", "other").alias("low"),
+                       F.greatest("block", "other").alias("high")).join(sets, "node")
+    return rows.groupBy("region", "low", "high").applyInPandas(lambda x: _joining(x, percent), "src binary, dst binary")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 3) -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id, kept.
 
@@ -225,17 +277,26 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 3)
     """
     rows = materialize(signatures(docs, shingle_words))
     nodes = rows.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
+        F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles"))
     nodes = materialize(nodes)
     regions = materialize(shared_regions(nodes))
     signed = nodes.select("node", "signature")
     first = materialize(first_pairs(regions, signed))
-    ends = materialize(first.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    crowds = materialize(regions.where(F.col("n") > NEIGHBOURS))
+    ends = materialize(first.select(F.explode(F.array("a", "b")).alias("node")).union(crowds.select("node")).distinct())
     sets = materialize(shingle_sets(docs, materialize(nodes.join(ends, "node").select("doc_id", "node")), shingle_words))
     links = materialize(confirm(first, sets, percent))
     groups = materialize(connected_components(ends, links))
-    more = confirm(pairs_between_groups(regions, signed, groups), sets, percent)
-    groups = connected_components(ends, links.unionByName(more))
+    more = confirm(pairs_between_groups(regions.where(F.col("n") <= NEIGHBOURS), signed, groups), sets, percent)
+    links = materialize(links.unionByName(more))
+    groups = connected_components(ends, links)
+    if not crowds.isEmpty():
+        # One region for each node joins most of what is left, so few are still apart when all regions are compared.
+        largest = crowds.groupBy("node").agg(F.max(F.struct("n", "region"))["region"].alias("region"))
+        for part in (largest, crowds):
+            groups = materialize(groups)
+            links = materialize(links.unionByName(links_in_crowds(part, nodes, groups, sets, percent)))
+            groups = connected_components(ends, links)
 
     placed = nodes.select("node", "doc_id").join(groups, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component"), "doc_id")

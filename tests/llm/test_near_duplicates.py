@@ -52,5 +52,19 @@ def test_crowded_group_hangs_together(spark):
     assert {r["component_id"] for r in got} == {0}
 
 
+def test_large_crowd_hangs_together(spark):
+    """10,000 variants whose only near neighbour is the source."""
+    rng = random.Random(6)
+    source = prose(rng, 170).split()
+    rows = [(10_000, " ".join(source), "s", 0)]
+    for i in range(10_000):
+        words = list(source)
+        for at in rng.sample(range(2, 168, 3), 4):
+            words[at] = f"w{i}"
+        rows.append((i, " ".join(words), "s", 0))
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["component_id"] for r in got} == {0}
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
