@@ -65,7 +65,7 @@ class Shingler:
         if not words:
             return np.empty(0, np.uint64)
         seen = self._seen
-        if len(seen) > 500_000:
+        if len(seen) > 200_000:
             seen.clear()
         ids = [*map(seen.get, words)]
         if None in ids:

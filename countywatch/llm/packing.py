@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countywatch.llm.tokens import PieceEncoder
+from countywatch.llm.tokens import shared_encoder
 
 END_ID = 2
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -92,13 +92,13 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, keeps_space: bool = Fal
     end = end_id.to_bytes(4, "little")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(tokenizer_file, keeps_space)
+        encoder = shared_encoder(tokenizer_file, keeps_space)
         first = TaskContext.get().partitionId() << 33
         full, rest = [], []
         windows = 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode_all([text])[0] + end
+                ids = encoder.encode(text) + end
                 total = len(ids) // 4
                 for start in range(0, total, window):
                     piece = ids[4 * start:4 * (start + window)]

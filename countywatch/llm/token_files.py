@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countywatch.llm.tokens import PieceEncoder
+from countywatch.llm.tokens import shared_encoder
 from countywatch.operators.joins import materialize
 
 BLOCK = 4096
@@ -107,12 +107,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, keeps_spa
     end = end_id.to_bytes(4, "little")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(tokenizer_file, keeps_space)
+        encoder = shared_encoder(tokenizer_file, keeps_space)
         part = TaskContext.get().partitionId()
         before, size, doc_ids, found = 0, 0, [], []
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode_all([text])[0] + end
+                ids = encoder.encode(text) + end
                 doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
                 found.append(ids)
                 size += len(ids) // 4

@@ -22,10 +22,19 @@ def test_pieces_give_the_ids_of_the_whole_text(path, keeps_space):
     texts += [" ".join(rng.choices(["one,", "two.", "Three", "it's", "x.y,", "é,"], k=9)) for _ in range(500)]
     whole = Tokenizer.from_file(path)
     encoder = PieceEncoder(path, keeps_space, cached_pieces=50)
-    for text, ids in zip(texts, encoder.encode_all(texts)):
+    for text, ids in zip(texts, map(encoder.encode, texts)):
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("path,keeps_space", [(BYTES, True), (WORDS, False)])
+def test_long_irregular_texts_are_cut_between_words(path, keeps_space, monkeypatch):
+    monkeypatch.setattr("countywatch.llm.tokens.STRETCH", 20)
+    rng = random.Random(9)
+    text = "".join(rng.choices(["word", "it's", "  ", "\t", "\n\n", " ", "\u3000", "\x1c", "é\u0301", "12", ".", "\r\n"], k=4000))
+    want = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(PieceEncoder(path, keeps_space).encode(text), "<u4").tolist() == want
+
+
 def test_blocks_with_outliers():
     rng = np.random.default_rng(2)
     for n in (1, 7, 4096):
