@@ -14,8 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countywatch.llm import (decontamination, line_dedup, near_duplicates, packing, personal_data, token_files,
-                             toxicity, vectors, warc)
+from countywatch.llm import (decontamination, genetic_packing, importance, line_dedup, near_duplicates, packing,
+                             personal_data, token_files, toxicity, vectors, warc)
 from countywatch.session import run_folder
 
 TOXIC_SCORE = 0.3
@@ -58,6 +58,17 @@ def pack_training_sequences(spark: SparkSession, source_dir: str, tokenizer_dir:
     return packing.pack_documents(table(spark, source_dir, "documents"), _tokenizer(tokenizer_dir, "word_bpe_49k.json"))
 
 
+def pack_fewest_sequences(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents, cut only where they are longer, into as few sequences of 4096 tokens as can be found."""
+    return genetic_packing.pack_documents(
+        table(spark, source_dir, "documents"), _tokenizer(tokenizer_dir, "word_bpe_49k.json"))
+
+
+def resample_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Draw a quarter of the documents so that they resemble the benchmark's texts."""
+    return importance.resample(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark")).drop("n_words")
+
+
 def dedup_document_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delete passages that repeat an earlier place: doc_id, text, lines_removed."""
     return line_dedup.dedup_lines(table(spark, source_dir, "documents").select("doc_id", "text"))
