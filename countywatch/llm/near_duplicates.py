@@ -14,11 +14,11 @@ are those with the longest common prefix.
 
 Comparing signatures only proposes pairs; links are confirmed on the full
 sets. First each document is held against its likeliest and its best-connected
-neighbour, which joins most groups. Then all likely pairs of small regions that
-still lie in different groups are confirmed. In crowded regions the full sets
-of all documents in different groups are compared, block by block. Documents of
-a region's main group meet only those outside it, so this costs little where
-the first comparison joined nearly all.
+neighbour, which joins most groups. Then the full sets of all documents of a
+region that still lie in different groups are compared within one task, which
+passes on only links that join groups. Crowded regions are compared block by
+block. Documents of a region's main group meet only those outside it, so this
+costs little where the first comparison joined nearly all.
 """
 
 from __future__ import annotations
@@ -37,8 +37,7 @@ from countywatch.operators.joins import broadcast_if_small, materialize
 HASHES, TREES = 48, 16
 NEIGHBOURS = 256    # next documents in a tree's order that each one is compared with
 BLOCK_ROWS, BLOCK_SHINGLES = 500, 1_000_000  # of a crowded region that are compared in one piece, about
-# Fewer equal hashes than this mean a similarity of under 0.85, save once in 50,000 pairs.
-LIKELY_HASHES = 30
+LIKELY_HASHES = 26  # pairs with fewer equal hashes are not proposed, but still compared within their regions
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _DRAWN = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, (2, HASHES), dtype=np.uint64) | np.uint64(1)
 
@@ -134,9 +133,9 @@ def _likely(region: np.ndarray, signature: np.ndarray, seen: int, reach: int) ->
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def _in_order(regions: DataFrame, nodes: DataFrame, *more: str) -> DataFrame:
+def _in_order(regions: DataFrame, nodes: DataFrame) -> DataFrame:
     """The trees' sorted orders. Tasks take ranges of them; only a crowded region spreads over several."""
-    rows = regions.join(nodes, "node").select("region", _turned().alias("signature"), "node", "n", *more)
+    rows = regions.join(nodes, "node").select("region", _turned().alias("signature"), "node", "n")
     # The next three hashes suffice to part a region; whole signatures would burden the driver, which sets the ranges.
     deeper = [F.when(F.col("n") > NEIGHBOURS, x) for x in (*[F.col("signature")[k] for k in (3, 4, 5)], F.col("node"))]
     return rows.repartitionByRange("region", *deeper).sortWithinPartitions("region", "signature", "node").drop("n")
@@ -181,21 +180,6 @@ def first_pairs(regions: DataFrame, nodes: DataFrame, reach: int = NEIGHBOURS) -
     return pairs.select(F.least("node", "peer").alias("a"), F.greatest("node", "peer").alias("b")).distinct()
 
 
-def pairs_between_groups(regions: DataFrame, nodes: DataFrame, groups: DataFrame, reach: int = NEIGHBOURS) -> DataFrame:
-    """Distinct (a, b), a < b: all likely neighbours that lie in different ``groups`` (node, component)."""
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, i, j, _ in _windows(batches, reach):
-            node, group = rows["node"].to_numpy(), rows["component"].to_numpy()
-            apart = group[i] != group[j]
-            a, b = node[i[apart]], node[j[apart]]
-            yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
-
-    grouped = materialize(regions.join(groups, "node"))
-    mixed = grouped.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-    open_regions = materialize(grouped.join(mixed.where("x != y").select("region"), "region", "left_semi"))
-    return _in_order(open_regions, nodes, "component").mapInPandas(compare, "a binary, b binary").distinct()
-
-
 def shingle_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
     """(node, shingles) of the nodes in ``wanted`` (doc_id, node), read from the texts once more."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -248,6 +232,26 @@ def _joining(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["src", "dst"])
 
 
+def links_in_regions(regions: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(src, dst): links that join all linked ``groups`` of each region in ``regions`` (region, node)."""
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            starts = np.flatnonzero(rows["region"].diff() != 0)
+            for start, end in zip(starts, starts[1:]):
+                yield _joining(rows.iloc[start:end], percent)
+            rest = rows.iloc[starts[-1]:] if len(starts) else None
+        if rest is not None:
+            yield _joining(rest, percent)
+
+    members = materialize(regions.select("region", "node").join(groups, "node"))
+    mixed = members.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+    rows = members.join(mixed.select("region"), "region", "left_semi").join(sets, "node")
+    rows = rows.select("region", "node", "component", "shingles", *[F.lit(0).alias(c) for c in ("block", "low", "high")])
+    return rows.repartition("region").sortWithinPartitions("region").mapInPandas(compare, "src binary, dst binary").distinct()
+
+
 def links_in_crowds(crowds: DataFrame, nodes: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(src, dst): links that join all linked ``groups`` of each region in ``crowds`` (region, node)."""
     load = F.lit(1 / BLOCK_ROWS) + F.col("n_shingles") / BLOCK_SHINGLES
@@ -268,6 +272,10 @@ def links_in_crowds(crowds: DataFrame, nodes: DataFrame, groups: DataFrame, sets
     return rows.groupBy("region", "low", "high").applyInPandas(lambda x: _joining(x, percent), "src binary, dst binary")
 
 
+def _largest_of_each_node(regions: DataFrame) -> DataFrame:
+    return regions.groupBy("node").agg(F.max(F.struct("n", "region")).alias("r")).select("r.*", "node")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 3) -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id, kept.
 
@@ -280,20 +288,18 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 3)
         F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles"))
     nodes = materialize(nodes)
     regions = materialize(shared_regions(nodes))
-    signed = nodes.select("node", "signature")
-    first = materialize(first_pairs(regions, signed))
-    crowds = materialize(regions.where(F.col("n") > NEIGHBOURS))
-    ends = materialize(first.select(F.explode(F.array("a", "b")).alias("node")).union(crowds.select("node")).distinct())
+    first = materialize(first_pairs(regions, nodes.select("node", "signature")))
+    ends = materialize(regions.select("node").distinct())
     sets = materialize(shingle_sets(docs, materialize(nodes.join(ends, "node").select("doc_id", "node")), shingle_words))
     links = materialize(confirm(first, sets, percent))
-    groups = materialize(connected_components(ends, links))
-    more = confirm(pairs_between_groups(regions.where(F.col("n") <= NEIGHBOURS), signed, groups), sets, percent)
-    links = materialize(links.unionByName(more))
+    crowds = materialize(regions.where(F.col("n") > NEIGHBOURS))
+    # One region for each node joins most of what is left, so few are still apart when all regions are compared.
+    for part in (_largest_of_each_node(regions), regions):
+        groups = materialize(connected_components(ends, links))
+        links = materialize(links.unionByName(links_in_regions(part.where(F.col("n") <= NEIGHBOURS), groups, sets, percent)))
     groups = connected_components(ends, links)
     if not crowds.isEmpty():
-        # One region for each node joins most of what is left, so few are still apart when all regions are compared.
-        largest = crowds.groupBy("node").agg(F.max(F.struct("n", "region"))["region"].alias("region"))
-        for part in (largest, crowds):
+        for part in (_largest_of_each_node(crowds), crowds):
             groups = materialize(groups)
             links = materialize(links.unionByName(links_in_crowds(part, nodes, groups, sets, percent)))
             groups = connected_components(ends, links)

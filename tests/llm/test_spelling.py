@@ -35,7 +35,7 @@ def _texts():
     for stem in stems:
         n = rng.choice([5, 30, 200])
         words += [stem] * n
-        for times in (1, n // 5, n // 25):
+        for times in (n // 5, n // 25, 1):
             at = rng.randrange(len(stem))
             stem = stem[:at] + rng.choice(["", "q", "Q" + stem[at]]) + stem[at + 1:]
             words += [stem] * times
