@@ -67,20 +67,26 @@ class Benchmark:
         self._word_ids: dict[str, int] = {}
         self._items: list[tuple[int, int]] = []
         places = defaultdict(list)
+        self._short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))  # by length and hash
         for item_id, text in items:
             words = _WORD.findall((text or "").lower())
             ids = np.array([self._word_ids.setdefault(w, len(self._word_ids) + 1) for w in words], np.uint64)
-            for j, h in enumerate(self._seeds(ids).tolist()):
+            if len(ids) < self._tile:
+                for h in self._seeds(ids, len(ids)).tolist():
+                    self._short[len(ids)][h].append(item_id)
+            for j, h in enumerate(self._seeds(ids, self._tile).tolist()):
                 places[h].append((len(self._items), j))
             self._items.append((item_id, len(words)))
         self._places = dict(places)
+        self._short = {size: dict(items) for size, items in self._short.items()}
         self._known = np.array(sorted(places), np.uint64)
 
-    def _seeds(self, ids: np.ndarray) -> np.ndarray:
-        """Rolling hash of every run of ``tile_words`` words."""
-        n = len(ids) - self._tile + 1
+    @staticmethod
+    def _seeds(ids: np.ndarray, size: int) -> np.ndarray:
+        """Rolling hash of every run of ``size`` words; none if ``size`` is 0."""
+        n = len(ids) - size + 1 if size else 0
         total = np.zeros(max(n, 0), np.uint64)
-        for k in range(self._tile if n > 0 else 0):
+        for k in range(size if n > 0 else 0):
             total = total * _BASE + ids[k:k + n]
         return total
 
@@ -88,9 +94,12 @@ class Benchmark:
         """Items of which tiles in ``text`` cover at least the share ``coverage``."""
         get = self._word_ids.get
         ids = np.array([get(w, 0) for w in _WORD.findall((text or "").lower())], np.uint64)
+        found = [{"item_id": item_id, "coverage": 1.0, "matched_words": size}
+                 for size, items in self._short.items()
+                 for h in set(self._seeds(ids, size).tolist()) & items.keys() for item_id in items[h]]
         if not len(self._known) or len(ids) < self._tile:
-            return []
-        seeds = self._seeds(ids)
+            return sorted(found, key=lambda x: x["item_id"])
+        seeds = self._seeds(ids, self._tile)
         near = np.minimum(np.searchsorted(self._known, seeds), len(self._known) - 1)
         hits = np.flatnonzero(self._known[near] == seeds)
         runs: dict[int, dict[tuple[int, int], int]] = defaultdict(dict)  # by item: (document end, item end): length
@@ -98,7 +107,6 @@ class Benchmark:
             for item, j in self._places[h]:
                 ends = runs[item]
                 ends[i + 1, j + 1] = ends.pop((i, j), self._tile - 1) + 1
-        found = []
         for item, ends in runs.items():
             item_id, n = self._items[item]
             matches = [(i + self._tile - 1 - length, j + self._tile - 1 - length, length) for (i, j), length in ends.items()]
@@ -114,7 +122,7 @@ def benchmark_matches(benchmark: DataFrame, text: str = "text", coverage: float
 
     ``benchmark`` has ``item_id`` and ``text``. Words are compared in lower
     case and without punctuation. Items of fewer than ``tile_words`` words
-    hold no seed and match nothing; neither do null and empty texts.
+    match as one run of their own length; null and empty ones match nothing.
     """
     def of(block: Benchmark) -> Column:
         def find(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:

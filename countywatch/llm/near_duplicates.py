@@ -92,17 +92,17 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, n_shingles, node, signature): equal sets share their ``node``; empty sets have none."""
+    """(doc_id, text_hash, n_shingles, node, signature): equal sets share their ``node``; empty sets have none."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(shingle_words)
         for batch in batches:
             sets = [shingler(text) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets],
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "text_hash": batch["text_hash"], "n_shingles": [len(s) for s in sets],
                                 "node": [_node(s) if len(s) else None for s in sets],
                                 "signature": [_signature(s) if len(s) else None for s in sets]})
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        sign, "doc_id long, n_shingles long, node binary, signature array<int>")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash")).mapInPandas(
+        sign, "doc_id long, text_hash long, n_shingles long, node binary, signature array<int>")
 
 
 def _turned() -> Column:
@@ -277,11 +277,11 @@ def _largest_of_each_node(regions: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 3) -> DataFrame:
-    """One row per input row: doc_id, n_shingles, component_id, kept.
+    """One row per input row: doc_id, n_shingles, component_id, kept, text_hash.
 
     ``component_id`` is the smallest doc_id reachable over links. Null, empty
     and blank texts link with nothing. Rows that share a doc_id are looked at
-    one by one. Forest and signature are tuned for 80 per cent and more.
+    one by one; ``text_hash`` (xxhash64) tells them apart. Forest and signature are tuned for 80 per cent and more.
     """
     rows = materialize(signatures(docs, shingle_words))
     nodes = rows.where("node is not null").groupBy("node").agg(
@@ -308,6 +308,6 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 3)
         "node", F.coalesce("component", "node").alias("component"), "doc_id")
     least = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     classes = placed.join(least, "component").select("node", "component_id")
-    return rows.select("doc_id", "n_shingles", "node").join(classes, "node", "left").select(
+    return rows.select("doc_id", "text_hash", "n_shingles", "node").join(classes, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce(F.coalesce("component_id", "doc_id") == F.col("doc_id"), F.lit(False)).alias("kept"))
+        F.coalesce(F.coalesce("component_id", "doc_id") == F.col("doc_id"), F.lit(False)).alias("kept"), "text_hash")

@@ -66,7 +66,9 @@ class ToxicityModel:
 
     def tokens(self, text: str | None) -> tuple[list[float], list[int], int]:
         """Evidence and position of the tokens that have any, and the number of all tokens."""
-        words = _WORD.findall((text or "").lower())
+        text = text or ""
+        lower = text.lower()  # a few letters become two, which could part a word
+        words = _WORD.findall(lower) if len(lower) == len(text) else [w.lower() for w in _WORD.findall(text)]
         get, at, found = self.evidence.get, [], []
         for i, word in enumerate(words):
             e = get(word, 0.0)

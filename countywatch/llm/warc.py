@@ -78,13 +78,17 @@ def candidates(spark: SparkSession, path: str) -> DataFrame:
               .withColumn("bytes", F.octet_length("value") + len(MAGIC))
               .withColumn("header_bytes", F.octet_length(F.substring_index("value", "\r\n\r\n", 1)))
               .withColumn("header", F.concat(F.lit("\r\n"), F.substring_index("value", "\r\n\r\n", 1)))
-              .withColumn("http", F.regexp_extract("value", r"\r\n\r\nHTTP/1[^\r]*(?:\r\n[^\r]+)*?\r\nContent-Length: (\d{1,18})", 1)))
+              .withColumn("http", F.get(F.split("value", "\r\n\r\n", 3), 1))
+              .withColumn("http", F.when(F.startswith("http", F.lit("HTTP/1")), F.col("http")))
+              .withColumn("payload_bytes", F.regexp_extract("http", r"\r\nContent-Length: (\d{1,18})(?:\r|$)", 1).try_cast("long")))
+    payload = F.expr("substring(cast(value as binary), header_bytes + octet_length(http) + 9, cast(least(payload_bytes, 2147483647) as int))")
     found = materialize(pieces.select(
         "file", "block", "nth", "bytes", "header_bytes", _field("WARC-Type").alias("record_type"),
         F.regexp_extract("header", r"\r\nWARC-Record-ID: <urn:page:(-?\d*)>", 1).alias("id"),
         F.regexp_extract("header", r"\r\nWARC-Refers-To: <urn:page:(-?\d+)>", 1).alias("refers"),
         F.regexp_extract("header", r"\r\nWARC-Payload-Digest: sha1:(\w+)", 1).alias("payload_digest"),
-        _field("Content-Length").try_cast("long").alias("length"), F.nullif("http", F.lit("")).cast("long").alias("payload_bytes")))
+        _field("Content-Length").try_cast("long").alias("length"), "payload_bytes",
+        F.when(F.octet_length(payload) == F.col("payload_bytes"), F.sha1(payload)).alias("read_digest")))
     # The pieces of a block follow each other, and so do the blocks of a file.
     inside = Window.partitionBy("file", "block").orderBy("nth").rowsBetween(Window.unboundedPreceding, -1)
     blocks = found.groupBy("file", "block").agg(F.sum("bytes").alias("_all"))
@@ -116,12 +120,15 @@ def reachable(links: DataFrame) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record: page_id, payload_bytes, payload_digest, record_type, refers_to.
+    """One row per record: page_id, payload_bytes, payload_digest, record_type, refers_to, intact.
 
-    Size and digest are those of the full payload, for revisits too.
+    Size and digest are those of the full payload, for revisits too. ``intact``
+    tells whether the stored payload still has its digest. It is null for
+    revisits, which store none, and for payloads that hold the magic themselves.
     """
     found = materialize(candidates(spark, path))
     records = found.join(reachable(found), ["file", "start"], "left_semi")
     return records.select(
         F.nullif("id", F.lit("")).cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-        F.nullif("refers", F.lit("")).cast("long").alias("refers_to"))
+        F.nullif("refers", F.lit("")).cast("long").alias("refers_to"),
+        F.when(F.col("record_type") == "response", F.col("read_digest") == F.col("payload_digest")).alias("intact"))

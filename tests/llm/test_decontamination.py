@@ -37,6 +37,13 @@ def test_coverage_equals_plain_tiling():
         assert (found[0]["matched_words"] if found else 0) == _tiled(doc, item)
 
 
+def test_short_items_match_whole():
+    benchmark = Benchmark([(1, "three short words"), (2, "One"), (3, "!"), (4, None), (5, "a longer item of six words")])
+    assert [x["item_id"] for x in benchmark.find("Holds three, short words.", 0.8)] == [1]
+    assert [x["item_id"] for x in benchmark.find("one", 0.8)] == [2]
+    assert benchmark.find("three words short", 0.8) == benchmark.find("", 0.8) == []
+
+
 def test_reordered_items_are_found_and_others_stay(spark):
     rng = random.Random(2)
     items = [(i, prose(rng, 30)) for i in range(10)] + [(98, None), (99, "too short")]

@@ -49,6 +49,13 @@ def test_learns_from_labels_and_finds_the_words(spark):
     assert all(0 <= r["toxicity"] < 0.3 for r in scored.where("doc_id >= 900 or doc_id is null").collect())
 
 
+def test_spans_stay_in_place_after_letters_that_grow(spark):
+    model = toxicity.ToxicityModel({"nastyword": 9.0}, calibration=(0.0, 1.0, 0.0, 0.0))
+    docs = spark.createDataFrame([("one İstanbul is nastyword here",)], "text string")
+    spans = toxicity.score_documents(docs, model).first()["toxic_spans"]
+    assert [(s["start"], s["end"]) for s in spans] == [(16, 25)]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame(odd_rows(), SCHEMA)
     model = toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int"))

@@ -1,5 +1,6 @@
 import hashlib
 import os
+from pathlib import Path
 
 from countywatch.llm import warc
 
@@ -12,7 +13,9 @@ def test_archives_return_every_page(spark, scratch_dir):
     pages = spark.createDataFrame([(*r, "extra") for r in rows], "page_id long, url string, html string, digest string").repartition(2)
     path = os.path.join(scratch_dir, "archives")
     warc.write_archives(pages, path)
-    got = sorted(map(tuple, warc.read_archives(spark, path).collect()), key=repr)
+    got = warc.read_archives(spark, path).collect()
+    assert {r["intact"] for r in got if r["record_type"] == "response"} == {True, None}
+    got = sorted((tuple(r)[:5] for r in got), key=repr)
     want = []
     for page, _, html in rows:
         data = (html or "").encode()
@@ -32,6 +35,21 @@ def test_a_long_url_ends_no_archive(spark, scratch_dir):
                                        for page, _, html in rows]
 
 
+def test_a_page_of_header_lines_and_a_changed_payload(spark, scratch_dir):
+    # Made up: the second page looks like a record whose header never ends, and the third is changed in the archive.
+    endless = "WARC/1.1\r\nx: y\r\n\r\nHTTP/1.1 200 OK" + "\r\nx: y" * 20_000
+    path = os.path.join(scratch_dir, "archives")
+    rows = [(1, "u", "first"), (2, "u", endless), (3, "v", "third"), (4, "w", "last")]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), path)
+    changed = os.path.join(scratch_dir, "changed")
+    os.mkdir(changed)
+    for part in Path(path).glob("part-*"):
+        Path(changed, part.name).write_bytes(part.read_bytes().replace(b"third", b"THIRD"))
+    got = warc.read_archives(spark, changed).orderBy("page_id").collect()
+    assert [(r["page_id"], r["payload_bytes"], r["intact"]) for r in got] == [
+        (1, 5, True), (2, len(endless), None), (3, 5, False), (4, 4, True)]
+
+
 def test_no_pages(spark, scratch_dir):
     path = os.path.join(scratch_dir, "none")
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
