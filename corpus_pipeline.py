@@ -39,8 +39,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Documents without words belong to no group and stay.
     """
     groups = near_duplicates.near_duplicates(docs, percent=80, shingle_words=5)
-    gone = broadcast_if_small(materialize(groups.where("not kept and doc_id is not null").select("doc_id").distinct()))
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    gone = groups.where("not kept and doc_id is not null").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"))
+    gone = broadcast_if_small(materialize(gone.distinct()))
+    is_gone = (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_text"))
+    return docs.join(gone, is_gone, "left_anti")
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
