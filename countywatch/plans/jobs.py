@@ -8,6 +8,7 @@ shared checkpoint folder is used, so a run never mixes with an earlier one.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +19,15 @@ from countywatch.operators.keys import only_new_keys
 from countywatch.plans import cleaning, reports
 from countywatch.plans.facilities import HISTORY_ATTRS, history_rows
 from countywatch.plans.water_cases import CASE, STATE_COLUMNS, merge_case_status
-from countywatch.plans.warehouse import (DEFAULT_RULES, LANDING_ORDER, Rules, Warehouse, air_rules, build_county_dim,
-                                         county_lookup, enforce)
+from countywatch.plans.warehouse import (DEFAULT_RULES, FACT_TABLES, LANDING_ORDER, Rules, Warehouse, air_rules, enforce)
 from countywatch.plans.warehouse import load_air as air_rows
 from countywatch.session import run_folder
 from countywatch.sources import landing
 from countywatch.sources.files import write_csv
+from countywatch.sources.feeds import request_feeds
+from countywatch.sources.folder import RawFolder
 from countywatch.sources.pages import SnapshotTables, land_pages
-from countywatch.sources.tables import FeedTables
+from countywatch.sources.tables import FeedTables, RawTables
 
 
 def _warehouse(spark: SparkSession, job: str, warehouse_dir: str | None, rules: Rules) -> Warehouse:
@@ -85,15 +87,15 @@ def append_new_air_facts(spark: SparkSession, source_dir: str, warehouse_dir: st
     t = FeedTables(spark, source_dir)
     wh = _warehouse(spark, "append_new_air_facts", warehouse_dir, DEFAULT_RULES)
     cutoff = last_fetch_before(t.fetch_log, "air_enforcement", cutoff_day).scalar()
-    counties = materialize(build_county_dim(t.air_actions, t.water_actions, t.wage_sheet))
-    lookup = broadcast_if_small(county_lookup(counties))
+    counties = wh.load_counties(t)
+    lookup = wh.lookup()
     if not wh.exists("air"):
         stored_part = t.air_actions.where(F.col("fetch_id") <= cutoff)
         wh.fold_facts("air", air_rows(stored_part, lookup, keep_order=True))
     batch = air_rows(t.air_actions.where(F.col("fetch_id") > cutoff), lookup, keep_order=True)
     new_rows = materialize(only_new_keys(batch, wh.read("air"), ["ai_combined"]))
     enforce(air_rules(new_rows, counties), "air")
-    new_rows.write.mode("append").parquet(wh.path("air"))
+    wh.append_facts("air", new_rows)
     return new_rows.drop(*LANDING_ORDER)
 
 
@@ -228,6 +230,51 @@ def load_fetched_feeds(spark: SparkSession, source_dir: str, warehouse_dir: str
     """The daily job in one run: land what both feeds returned, clean it, load it, rebuild the overview."""
     wh = _warehouse(spark, "load_fetched_feeds", warehouse_dir, DEFAULT_RULES)
     tables = SnapshotTables(land_feed_snapshots(spark, source_dir, f"{wh.root}/landing"), FeedTables(spark, source_dir).wage_sheet)
+    return _clean_and_refresh(spark, tables, wh)
+
+
+def _clean_and_refresh(spark: SparkSession, tables: RawTables | SnapshotTables, wh: Warehouse) -> DataFrame:
+    """Write the cleaned records of both feeds as CSV, load the warehouse and rebuild the overview."""
     write_csv(cleaning.clean_air(tables.air_actions), f"{wh.root}/clean/air")
     write_csv(cleaning.clean_water(tables.water_actions), f"{wh.root}/clean/water")
     return reports.refresh(spark, tables, wh)
+
+
+def load_raw_folder(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the warehouse from all feed and wage files anywhere below ``folder``; returns the stored overview.
+
+    Files that hold no records are listed in ``quarantine`` below the
+    warehouse folder. Running the job again changes nothing.
+    """
+    wh = _warehouse(spark, "load_raw_folder", warehouse_dir, DEFAULT_RULES)
+    files = RawFolder(spark, folder)
+    files.quarantine().write.mode("overwrite").parquet(f"{wh.root}/quarantine")
+    air, water = (files.store_records(feed, f"{wh.root}/landing/{feed}") for feed in ("air_enforcement", "water_enforcement"))
+    return _clean_and_refresh(spark, RawTables(air, water, materialize(files.wage_sheet())), wh)
+
+
+def fetch_and_load_feeds(spark: SparkSession, addresses: DataFrame, wage_sheet: DataFrame,
+                         warehouse_dir: str | None = None) -> DataFrame:
+    """Request all ``addresses``, land the answers, load the warehouse and rebuild the overview in one run.
+
+    ``addresses`` has fetch_id, feed, page_id and url; a fetch may have
+    several pages, or none with a null url. Returns one row per fetch:
+
+    * ``outcome``: landed; quarantined if an answer was unusable; failed if an address gave none
+    * ``records``: records landed
+    * ``new_facts``: facts of the stored table that this fetch was the first to bring
+    """
+    wh = _warehouse(spark, "fetch_and_load_feeds", warehouse_dir, DEFAULT_RULES)
+    # Stored, so that every address is requested once.
+    answers = materialize(request_feeds(spark, addresses))
+    fetches = materialize(answers.groupBy("fetch_id", "feed").agg(
+        F.when(F.min(F.coalesce(F.col("status") == 200, F.lit(False))), 200).alias("status")))
+    snapshots = land_pages(answers.select("page_id", "fetch_id", "body"), fetches, f"{wh.root}/landing")
+    _clean_and_refresh(spark, SnapshotTables(snapshots, wage_sheet.where("wage is not null")), wh)
+    landed = snapshots.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("records"))
+    facts = reduce(DataFrame.unionByName, [wh.stored(name).select("fetch_id") for name in FACT_TABLES])
+    facts = facts.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("new_facts"))
+    unusable = spark.read.parquet(f"{wh.root}/landing/quarantine").select("fetch_id", F.lit(True).alias("_unusable"))
+    outcome = F.when(F.col("status").isNull(), "failed").when(F.col("_unusable"), "quarantined").otherwise("landed")
+    return fetches.join(landed, "fetch_id", "left").join(facts, "fetch_id", "left").join(unusable, "fetch_id", "left").select(
+        "feed", "fetch_id", outcome.alias("outcome"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("records", "new_facts")])

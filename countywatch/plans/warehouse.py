@@ -17,9 +17,10 @@ and the report is replaced as a whole.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +29,7 @@ from countywatch.operators.dedup import first_per_key
 from countywatch.operators.joins import broadcast_if_small, materialize
 from countywatch.operators.keys import number_rows, only_new_keys, resolve
 from countywatch.plans.cleaning import clean_air, clean_water
-from countywatch.sources.store import current_version, next_version
+from countywatch.sources.store import current_version, next_version, shard_versions
 from countywatch.sources.tables import FeedTables
 
 LANDING_ORDER = ("fetch_id", "pos")
@@ -46,6 +47,7 @@ def _fact_schema(columns: list[str]) -> T.StructType:
 
 
 FACT_TABLES = ("air", "water")
+FACT_SHARDS = 16   # by facility key; a stored warehouse keeps the number that it began with
 POSITION = [T.StructField(c, T.LongType()) for c in LANDING_ORDER]
 AIR_TABLE = _fact_schema(AIR_COLUMNS)
 WATER_TABLE = _fact_schema(WATER_COLUMNS)
@@ -213,29 +215,36 @@ def _strict_wage(name: str) -> "F.Column":
         tx.grouped_int(name, strict=True))
 
 
+def _wage_places(wage_sheet: DataFrame) -> list[str]:
+    """Columns that tell where a wage was published, if the sheet was put together from files."""
+    return [c for c in ("file_id", "line") if c in wage_sheet.columns]
+
+
 def load_state_wages(wage_sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Statewide wage per year from the statewide sheet column."""
+    """Statewide wage per year from the statewide sheet column; of several, the one published first."""
+    places = _wage_places(wage_sheet)
     rows = wage_sheet.where(F.col("jurisdiction") == rules.statewide_column).select(
         F.col("year").cast("int").alias("year"),
         _strict_wage("wage").alias("wage_that_year"),
-        "date_created")
-    return first_per_key(rows, ["year"], ["wage_that_year", "date_created"],
+        "date_created", *places)
+    return first_per_key(rows, ["year"], [*places, "wage_that_year", "date_created"],
                          ["wage_that_year", "date_created"])
 
 
 def load_county_wages(wage_sheet: DataFrame, lookup: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Wage per county and year; sheet columns with no county match are dropped."""
+    """Wage per county and year; sheet columns with no county match are dropped, and of several wages the first stays."""
+    places = _wage_places(wage_sheet)
     cands = wage_sheet.where(F.col("jurisdiction") != rules.statewide_column)
     if rules.wage_columns_containing:
         cands = cands.where(F.col("jurisdiction").contains(rules.wage_columns_containing))
     cands = cands.select(
         _strict_wage("wage").alias("wage_for_county"),
         F.col("year").cast("int").alias("year"),
-        "jurisdiction")
+        "jurisdiction", *places)
     key = rules.county_key(tx.jurisdiction_name("jurisdiction", rules.county_word))
     resolved = resolve(cands, key, lookup, "county_id", required=True)
     keys = list(rules.county_wage_key)
-    order = [c for c in ("jurisdiction", "year") if c not in keys]
+    order = places + [c for c in ("jurisdiction", "year") if c not in keys]
     values = [c for c in ("wage_for_county", "year", "county_id", "jurisdiction") if c not in keys]
     first = first_per_key(resolved, keys, order, values)
     return first.select("wage_for_county", "year", F.col("county_id").cast("int"))
@@ -376,6 +385,10 @@ def enforce(checks: list[DataFrame], table: str) -> None:
 
 # ---------------------------------------------------------------- stored warehouse
 
+def _shard() -> Column:
+    return F.pmod(F.xxhash64("ai_combined"), F.lit(FACT_SHARDS)).cast("int").alias("shard")
+
+
 class Warehouse:
     """Warehouse tables stored as Parquet folders below ``root``.
 
@@ -384,7 +397,8 @@ class Warehouse:
     (see :mod:`countywatch.sources.store`), so a write that stops midway
     leaves the previous content in place. Fact tables also store the landing
     position of every row, which decides between a stored and a new row of
-    the same facility; ``read`` leaves it out.
+    the same facility; ``read`` leaves it out. They are dealt into shards by
+    facility, so a late snapshot rewrites only the shards that it changes.
     """
 
     TABLES = ("counties", "state_wages", "county_wages", "air", "water", "overview")
@@ -404,8 +418,27 @@ class Warehouse:
 
     def stored(self, name: str) -> DataFrame:
         """The table as stored, facts with their landing position."""
+        if name in FACT_TABLES:
+            return self.stored_facts(name, range(FACT_SHARDS))
         return self.spark.read.parquet(self.path(name))
 
+    def stored_facts(self, name: str, shards: Iterable[int]) -> DataFrame:
+        """Stored rows of some shards of a fact table; the files of others are not read."""
+        columns = TABLE_SCHEMAS[name].fields + POSITION
+        schema = T.StructType([*columns, T.StructField("shard", T.IntegerType())])
+        parts = [self.spark.read.schema(schema).parquet(path).where(F.col("shard").isin(live))
+                 for path, live in shard_versions(self.spark, f"{self.root}/{name}", shards)]
+        return _union(parts).select(*[c.name for c in columns])
+
+    def append_facts(self, name: str, rows: DataFrame) -> None:
+        """Add fact rows whose facilities are not stored yet."""
+        self._write_facts(rows, self.path(name))
+
+    @staticmethod
+    def _write_facts(rows: DataFrame, path: str) -> None:
+        (rows.withColumn("shard", _shard()).hint("rebalance", "shard")
+         .write.mode("append").partitionBy("shard").parquet(path))
+
     def read(self, name: str) -> DataFrame:
         rows = self.stored(name)
         return rows.drop(*LANDING_ORDER) if name in FACT_TABLES else rows
@@ -420,27 +453,34 @@ class Warehouse:
         """Fold fact rows with their landing position into the table ``name``.
 
         New facility keys are appended. A key whose stored row landed after
-        the new one (its snapshot came late) gets the new row, and the table
-        a new version. Either way one write decides, and folding the same
-        rows again changes nothing.
+        the new one (its snapshot came late) gets the new row, and the shards
+        of such keys a new version. Either way one write decides, and folding
+        the same rows again changes nothing.
         """
         key = "ai_combined"
         if not self.exists(name):
-            rows.write.mode("append").parquet(self.path(name))
+            self.append_facts(name, rows)
             return
         stored = self.stored(name)
         known = stored.select(key, F.struct(*LANDING_ORDER).alias("_stored_at"))
         joined = materialize(rows.join(known, key, "left"))
         new = joined.where(F.col("_stored_at").isNull()).drop("_stored_at")
         earlier = joined.where(F.struct(*LANDING_ORDER) < F.col("_stored_at")).drop("_stored_at")
-        if earlier.isEmpty():
-            new.write.mode("append").parquet(self.path(name))
+        late = [r[0] for r in earlier.select(_shard()).distinct().collect()]
+        if late:
+            rest = self.stored_facts(name, late).join(earlier.select(key), key, "left_anti")
+            self._write_facts(rest.unionByName(earlier).unionByName(new),
+                              next_version(self.spark, f"{self.root}/{name}", late))
         else:
-            self.replace(name, stored.join(earlier.select(key), key, "left_anti").unionByName(earlier).unionByName(new))
+            self.append_facts(name, new)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Replace a table's whole content; ``rows`` may read the table itself."""
-        rows.write.parquet(next_version(self.spark, f"{self.root}/{name}"))
+        path = next_version(self.spark, f"{self.root}/{name}")
+        if name in FACT_TABLES:
+            self._write_facts(rows, path)
+        else:
+            rows.write.parquet(path)
 
     def create_tables(self, names: tuple[str, ...] = TABLES, replace: bool = False) -> None:
         """Create empty tables with their declared schemas.
@@ -465,6 +505,8 @@ class Warehouse:
         for name in self.TABLES:
             if not self.exists(name):
                 continue
+            if name in FACT_TABLES and len(shard_versions(self.spark, f"{self.root}/{name}", range(FACT_SHARDS))) > 1:
+                self.replace(name, self.stored(name))  # a catalog table is one folder
             if self.spark.catalog.tableExists(f"{database}.{name}"):
                 self.spark.sql(f"ALTER TABLE `{database}`.`{name}` SET LOCATION '{self.path(name)}'")
             else:

@@ -5,10 +5,17 @@ its ``_SUCCESS`` file after the last part file, and the latest complete
 version is the table. Replacing a table writes the next version beside the
 current one, so a write that stops midway changes nothing and running reads
 keep their files. Old versions stay until someone removes them.
+
+A table may be dealt into shards. A version then replaces only the shards that
+its name lists, as bits of a hexadecimal number, and adds to the others. So a
+change costs as much as the shards that it touches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
@@ -22,19 +29,51 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _versions(spark: SparkSession, folder: str, inside: str = "") -> list[int]:
+@dataclass(frozen=True)
+class Version:
+    """A version of a table: its folder and the shards that it replaces, None for all."""
+
+    number: int
+    path: str
+    replaces: frozenset[int] | None
+
+
+def _versions(spark: SparkSession, folder: str, inside: str = "") -> list[Version]:
+    """All versions below ``folder`` that hold the file ``inside``, oldest first."""
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/version-*{inside}")
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    names = [str(f.getPath()) for f in found or []]
-    return [int(n.removesuffix(inside).rpartition("version-")[2]) for n in names]
+    out = []
+    for status in found or []:
+        name = str(status.getPath()).removesuffix(inside).rpartition("/")[2]
+        _, number, *shards = name.split("-")
+        bits = int(shards[0], 16) if shards else None
+        replaces = None if bits is None else frozenset(i for i in range(bits.bit_length()) if bits >> i & 1)
+        out.append(Version(int(number), f"{folder}/{name}", replaces))
+    return sorted(out, key=lambda v: v.number)
 
 
 def current_version(spark: SparkSession, folder: str) -> str | None:
     """Path of the table's latest complete version, None if there is none."""
     complete = _versions(spark, folder, "/_SUCCESS")
-    return f"{folder}/version-{max(complete):06d}" if complete else None
+    return complete[-1].path if complete else None
 
 
-def next_version(spark: SparkSession, folder: str) -> str:
+def next_version(spark: SparkSession, folder: str, replaces: Iterable[int] | None = None) -> str:
     """Path for the next version; numbers of unfinished ones are not used again."""
-    return f"{folder}/version-{max(_versions(spark, folder), default=0) + 1:06d}"
+    number = max((v.number for v in _versions(spark, folder)), default=0) + 1
+    shards = "" if replaces is None else f"-{sum(1 << i for i in set(replaces)):x}"
+    return f"{folder}/version-{number:06d}{shards}"
+
+
+def shard_versions(spark: SparkSession, folder: str, shards: Iterable[int]) -> list[tuple[str, list[int]]]:
+    """(path, shards to read there) of the versions that together hold ``shards``.
+
+    A shard's rows lie in the latest version that replaced it and in all after that.
+    """
+    found, wanted = [], set(shards)
+    for version in reversed(_versions(spark, folder, "/_SUCCESS")):
+        if not wanted:
+            break
+        found.append((version.path, sorted(wanted)))
+        wanted = set() if version.replaces is None else wanted - version.replaces
+    return found

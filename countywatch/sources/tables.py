@@ -94,6 +94,15 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
+@dataclass(frozen=True)
+class RawTables:
+    """The tables that a warehouse load reads, from whatever source."""
+
+    air_actions: DataFrame
+    water_actions: DataFrame
+    wage_sheet: DataFrame
+
+
 @dataclass(frozen=True)
 class FeedTables:
     """Lazily read raw tables of one source folder."""
