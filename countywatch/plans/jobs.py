@@ -8,6 +8,8 @@ shared checkpoint folder is used, so a run never mixes with an earlier one.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,7 @@ from countywatch.operators.joins import broadcast_if_small, materialize
 from countywatch.operators.keys import only_new_keys
 from countywatch.plans import cleaning, reports
 from countywatch.plans.facilities import HISTORY_ATTRS, history_rows
-from countywatch.plans.water_cases import CASE, STATE_COLUMNS, merge_case_status
+from countywatch.plans.water_cases import CASE, STATE_COLUMNS, merge_case_status, snapshot_changes
 from countywatch.plans.warehouse import (DEFAULT_RULES, FACT_TABLES, LANDING_ORDER, Rules, Warehouse, air_rules, enforce)
 from countywatch.plans.warehouse import load_air as air_rows
 from countywatch.session import run_folder
@@ -128,9 +130,12 @@ def merge_facility_history(spark: SparkSession, snapshot: DataFrame, warehouse:
 
 def merge_water_cases(spark: SparkSession, snapshot: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge new water snapshots into the stored case table by case number;
-    later records replace earlier ones, and a replay changes nothing."""
+    later records replace earlier ones, and a replay writes nothing."""
     if warehouse.exists("water_cases"):
-        merged = merge_case_status(warehouse.read("water_cases"), snapshot)
+        stored = warehouse.read("water_cases")
+        merged = materialize(merge_case_status(stored, snapshot))
+        if merged.join(stored, [CASE, "last_fetch_id", "last_pos"], "left_anti").isEmpty():
+            return stored
     else:
         empty = snapshot.sparkSession.createDataFrame([], snapshot.select(
             CASE, *[c for c in STATE_COLUMNS if c != "fetch_id"],
@@ -140,17 +145,62 @@ def merge_water_cases(spark: SparkSession, snapshot: DataFrame, warehouse: Wareh
     return warehouse.read("water_cases")
 
 
+@contextmanager
+def _no_new_version(warehouse: Warehouse, name: str) -> Iterator[None]:
+    """Fail if the table is written in this block, which replays what it holds."""
+    before = warehouse.path(name)
+    yield
+    if warehouse.path(name) != before:
+        raise RuntimeError(f"merging a snapshot again changed the table {name}")
+
+
+def merge_water_snapshots(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Merge all water snapshots, in order, into the stored case table; returns what each of them changed.
+
+    The changes are found for all snapshots in one pass, and the table is
+    written once. Then the newest and the first snapshot are merged again,
+    which must change nothing; the job fails if it does.
+    """
+    water = FeedTables(spark, source_dir).water_actions
+    wh = _warehouse(spark, "water_case_status_merge", warehouse_dir, DEFAULT_RULES)
+    stored = wh.read("water_cases") if wh.exists("water_cases") else None
+    changes = materialize(snapshot_changes(water, stored))
+    merge_water_cases(spark, water, wh)
+    with _no_new_version(wh, "water_cases"):
+        for again in changes.agg(F.max("fetch_id"), F.min("fetch_id")).first():
+            merge_water_cases(spark, water.where(F.col("fetch_id") == again), wh)
+    return changes
+
+
+def store_water_case_status(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Merge the water snapshots into the stored case table and read back the current row of every case."""
+    wh = _warehouse(spark, "water_case_status", warehouse_dir, DEFAULT_RULES)
+    merge_water_cases(spark, FeedTables(spark, source_dir).water_actions, wh)
+    return wh.read("water_cases").select(CASE, *[c for c in STATE_COLUMNS if c not in ("county", "fetch_id")], "last_fetch_id")
+
+
+def store_facility_history(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Merge the air snapshots into the stored facility history and read it back."""
+    wh = _warehouse(spark, "facility_history", warehouse_dir, DEFAULT_RULES)
+    return merge_facility_history(spark, FeedTables(spark, source_dir).air_actions, wh)
+
+
 def merge_newest_snapshot(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the facility history without the newest air snapshot, then merge that in.
 
     Returns the merged history with what the merge did to each version:
-    opened, closed or kept.
+    opened, closed or kept. Merging the newest or an earlier snapshot again
+    must change nothing; the job fails if it does.
     """
     air = FeedTables(spark, source_dir).air_actions
     wh = _warehouse(spark, "facility_history_merge", warehouse_dir, DEFAULT_RULES)
     newest = air.agg(F.max("fetch_id")).scalar()
     before = materialize(merge_facility_history(spark, air.where(F.col("fetch_id") < newest), wh))
     after = merge_facility_history(spark, air.where(F.col("fetch_id") == newest), wh)
+    earlier = air.where(F.col("fetch_id") < newest).agg(F.max("fetch_id")).scalar()
+    with _no_new_version(wh, "facility_history"):
+        for again in (newest, earlier):
+            merge_facility_history(spark, air.where(F.col("fetch_id") == again), wh)
     known = before.select("ai", "version", F.col("is_current").alias("_was_current"))
     change = (F.when(F.col("_was_current").isNull(), "opened")
               .when(F.col("_was_current") & ~F.col("is_current"), "closed").otherwise("kept"))

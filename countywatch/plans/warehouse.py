@@ -385,6 +385,11 @@ def enforce(checks: list[DataFrame], table: str) -> None:
 
 # ---------------------------------------------------------------- stored warehouse
 
+def _stored_schema(name: str) -> T.StructType:
+    """Columns of a fact table's files and of their folders."""
+    return T.StructType([*TABLE_SCHEMAS[name].fields, *POSITION, T.StructField("shard", T.IntegerType())])
+
+
 def _shard() -> Column:
     return F.pmod(F.xxhash64("ai_combined"), F.lit(FACT_SHARDS)).cast("int").alias("shard")
 
@@ -424,11 +429,9 @@ class Warehouse:
 
     def stored_facts(self, name: str, shards: Iterable[int]) -> DataFrame:
         """Stored rows of some shards of a fact table; the files of others are not read."""
-        columns = TABLE_SCHEMAS[name].fields + POSITION
-        schema = T.StructType([*columns, T.StructField("shard", T.IntegerType())])
-        parts = [self.spark.read.schema(schema).parquet(path).where(F.col("shard").isin(live))
+        parts = [self.spark.read.schema(_stored_schema(name)).parquet(path).where(F.col("shard").isin(live))
                  for path, live in shard_versions(self.spark, f"{self.root}/{name}", shards)]
-        return _union(parts).select(*[c.name for c in columns])
+        return _union(parts).drop("shard")
 
     def append_facts(self, name: str, rows: DataFrame) -> None:
         """Add fact rows whose facilities are not stored yet."""
@@ -510,7 +513,8 @@ class Warehouse:
             if self.spark.catalog.tableExists(f"{database}.{name}"):
                 self.spark.sql(f"ALTER TABLE `{database}`.`{name}` SET LOCATION '{self.path(name)}'")
             else:
-                self.spark.catalog.createTable(f"{database}.{name}", path=self.path(name), source="parquet")
+                schema = _stored_schema(name) if name in FACT_TABLES else None  # an empty one has no file to tell it
+                self.spark.catalog.createTable(f"{database}.{name}", path=self.path(name), source="parquet", schema=schema)
 
     def with_current_ids(self, name: str) -> DataFrame:
         """A stored table with each county under the id that it goes by now.

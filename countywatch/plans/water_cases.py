@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countywatch.functions import text as tx
@@ -47,6 +47,37 @@ def merge_case_status(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
                         [c for c in incoming.columns if c != CASE])
 
 
+def snapshot_changes(water: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """What merging each snapshot of ``water``, in order, does to the case table: one row per fetch_id.
+
+    * ``inserted``: cases not stored before
+    * ``updated``: stored cases of which a value changes
+    * ``unchanged``: stored cases carried with the same values
+    * ``stored_cases``: cases stored after the merge
+
+    ``stored`` is the case table before the first snapshot. A snapshot's rows
+    that landed no later than the stored row of their case change nothing.
+    """
+    values = F.struct(*[c for c in STATE_COLUMNS if c not in ("fetch_id", "county")])
+    rows = last_per_key(water.where(F.col(CASE).isNotNull()), [CASE, "fetch_id"], ["pos"], STATE_COLUMNS).select(
+        CASE, "fetch_id", values.alias("now"), F.lit(True).alias("_new"))
+    known = F.lit(0).cast("long")
+    if stored is not None:
+        known = F.lit(stored.count())
+        last = stored.select(CASE, F.col("last_fetch_id").alias("_last"))
+        rows = rows.join(last, CASE, "left").where(F.col("_last").isNull() | (F.col("fetch_id") > F.col("_last"))).drop("_last")
+        rows = rows.unionByName(stored.select(CASE, F.col("last_fetch_id").alias("fetch_id"), values.alias("now"), F.lit(False).alias("_new")))
+    # A case has at most one row per snapshot here.
+    rows = rows.withColumn("before", F.lag("now").over(Window.partitionBy(CASE).orderBy("fetch_id"))).where("_new")
+    change = (F.when(F.col("before").isNull(), "inserted").when(F.col("before").eqNullSafe(F.col("now")), "unchanged")
+              .otherwise("updated"))
+    counts = rows.groupBy("fetch_id").agg(*[F.count_if(change == c).alias(c) for c in ("inserted", "updated", "unchanged")])
+    # One row per snapshot is left, few enough for a single ordered window.
+    so_far = F.sum("inserted").over(Window.orderBy("fetch_id").rowsBetween(Window.unboundedPreceding, 0))
+    return water.select("fetch_id").distinct().join(counts, "fetch_id", "left").fillna(0).select(
+        "fetch_id", "inserted", "updated", "unchanged", (known + so_far).alias("stored_cases"))
+
+
 def case_durations(latest: DataFrame) -> DataFrame:
     """Closed cases with valid issue and close dates, closed not before issue."""
     issued = tx.leading_date("enforcement_action_issued")

@@ -103,6 +103,8 @@ def test_a_late_snapshot_rewrites_only_its_shards(spark, scratch_dir):
     assert 1 <= len(written) <= 3 and first <= files()
     wh.fold_facts("air", _facts(spark, ["new3", "k3", "k4"], 20))    # nothing is late here
     wh.fold_facts("air", _facts(spark, ["k4", "new3", "new4"], 2))
+    wh.register("folded")
+    assert spark.sql("SELECT count(*), count(fetch_id) FROM folded.air").first() == (404, 404)
     got = {r["ai_combined"]: r["fetch_id"] for r in wh.stored("air").collect()}
     assert wh.stored("air").count() == len(got) == 404
     assert {k: n for k, n in got.items() if n != 10} == {"k3": 5, "new1": 5, "new2": 5, "k4": 2, "new3": 2, "new4": 2}
