@@ -27,6 +27,7 @@ from countywatch.operators.joins import broadcast_if_small, materialize
 
 LEVELS = 12               # letter groups
 SUBTREE_WORDS = 50_000    # more levels part the trie where a subtree would have more words
+BROADCAST_WORDS = 300_000  # longer lists of links are joined by a shuffle
 COUNTED_WORDS = 200_000   # distinct words that a task counts before it passes them on
 # Letters A to Z and U+00C0 to U+00FF, in UTF-8.
 _WORD = re.compile(rb"(?:[a-z]|\xc3[\x80-\xbf])+")
@@ -178,7 +179,7 @@ def follow(forms: DataFrame) -> DataFrame:
     """
     ahead = materialize(forms.select("word", F.col("form").alias("root")))
     while True:
-        later = broadcast_if_small(ahead.select(F.col("word").alias("root"), F.col("root").alias("_next")))
+        later = broadcast_if_small(ahead.select(F.col("word").alias("root"), F.col("root").alias("_next")), BROADCAST_WORDS)
         ahead = materialize(ahead.join(later, "root", "left").select(
             "word", F.coalesce("_next", "root").alias("root"), F.col("_next").isNotNull().alias("_moved")))
         if ahead.where("_moved").isEmpty():
