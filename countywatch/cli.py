@@ -4,6 +4,8 @@
     python -m countywatch report   --source DIR --name overview --out DIR [--format csv]
                                     [--county TEXT] [--year YEAR] [--feed air|water] [--limit ROWS]
     python -m countywatch daily    --source DIR --out DIR
+    python -m countywatch folder   --folder DIR --warehouse DIR
+    python -m countywatch fetch    --feed NAME=URL [--feed NAME=URL] --source DIR --warehouse DIR
 
 Under spark-submit the cluster's session settings apply; ``spark.checkpoint.dir``
 must name shared storage.
@@ -14,10 +16,12 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+import time
 
 from countywatch.plans import facilities, fetches, jobs, profiling, reports, wages, water_cases
 from countywatch.session import get_session
 from countywatch.sources.files import write_csv
+from countywatch.sources.tables import FeedTables
 
 REPORTS = {
     "overview": reports.overview,
@@ -69,6 +73,13 @@ def main(argv: list[str] | None = None) -> int:
     daily = sub.add_parser("daily", help="land and clean each feed's current snapshot")
     daily.add_argument("--source", required=True)
     daily.add_argument("--out", required=True)
+    folder = sub.add_parser("folder", help="load the warehouse from all raw feed and wage files below a folder")
+    folder.add_argument("--folder", required=True)
+    folder.add_argument("--warehouse", required=True)
+    fetch = sub.add_parser("fetch", help="request feeds, land the answers and load the warehouse")
+    fetch.add_argument("--feed", required=True, action="append", metavar="NAME=URL", help="air_enforcement or water_enforcement")
+    fetch.add_argument("--source", required=True, help="folder of the wage_sheet table")
+    fetch.add_argument("--warehouse", required=True)
     args = parser.parse_args(argv)
     if args.command == "report":
         try:
@@ -80,6 +91,18 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "refresh":
         rows = jobs.refresh_warehouse(spark, args.source, args.warehouse).count()
         print(f"stored overview: {rows} rows")
+    elif args.command == "folder":
+        rows = jobs.load_raw_folder(spark, args.folder, args.warehouse).count()
+        print(f"stored overview: {rows} rows")
+    elif args.command == "fetch":
+        # Seconds since 1970 number the fetches of a run, so later runs count as later.
+        now = int(time.time())
+        asked = [(now + i, *feed.split("=", 1)) for i, feed in enumerate(args.feed)]
+        addresses = spark.createDataFrame([(n, name, n, url) for n, name, url in asked],
+                                          "fetch_id long, feed string, page_id long, url string")
+        wages = FeedTables(spark, args.source).wage_sheet
+        for row in jobs.fetch_and_load_feeds(spark, addresses, wages, args.warehouse).collect():
+            print(row.asDict())
     elif args.command == "report":
         df = REPORTS[args.name](spark, args.source, **filters)
         if args.format == "csv":
