@@ -10,13 +10,14 @@ and counts are aggregated per county id before the names are attached.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countywatch.functions import text as tx
 from countywatch.operators.joins import broadcast_if_small
-from countywatch.plans.warehouse import (ORIGINAL_RULES, Rules, Warehouse, WarehouseFrames,
+from countywatch.plans.warehouse import (FACT_TABLES, ORIGINAL_RULES, Rules, Warehouse, WarehouseFrames,
                                          build_frames)
 from countywatch.sources.tables import FeedTables
 
@@ -99,10 +100,18 @@ def county_wage_rows(frames: WarehouseFrames, names: DataFrame | None = None) ->
             .select("county", "year", F.col("wage_for_county").cast("double").alias("wage")))
 
 
-def overview_rows(frames: WarehouseFrames, county: str | None = None, year: int | None = None) -> DataFrame:
-    """The overview: counts and wages full-outer-joined on county and year."""
+def overview_rows(frames: WarehouseFrames, county: str | None = None, year: int | None = None,
+                  totals: DataFrame | None = None) -> DataFrame:
+    """The overview: counts and wages full-outer-joined on county and year.
+
+    ``totals`` (county_id, year, facts) saves counting the facts of ``frames``.
+    """
     names = county_names(frames.counties)
-    counts = enforcement_counts(frames, names=names).select("county", "year", "total_enforcements")
+    if totals is None:
+        counts = enforcement_counts(frames, names=names).select("county", "year", "total_enforcements")
+    else:
+        counts = totals.groupBy("county_id", "year").agg(F.sum("facts").alias("total_enforcements")).join(
+            names, "county_id").select("county", "year", "total_enforcements")
     wages = county_wage_rows(frames, names).where(F.col("county").isNotNull())
     counts = where_county_year(counts, county, year)
     wages = where_county_year(wages, county, year)
@@ -151,18 +160,59 @@ def envelope(items: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- stored report
 
+FACT_DATES = {"air": "achieved_date", "water": "case_closed"}
+
+
+def fact_totals(tables: Warehouse, released: Warehouse | None) -> DataFrame:
+    """(source, county_id, year, facts): how many stored facts each county has per year.
+
+    The totals of the last release are corrected by the facts that came and
+    went since, so only the folders that differ are read. County ids are those
+    that the facts were stored with.
+    """
+    if released is not None and not released.exists("fact_totals"):
+        released = None
+    parts = []
+    for source, date in FACT_DATES.items():
+        now = tables.fact_places(source)
+        before = released.fact_places(source) if released else set()
+        if now & before:
+            parts.append(released.read("fact_totals").where(F.col("source") == source))
+        else:  # nothing is left of them
+            before = set()
+        for places, sign in ((now - before, 1), (before - now, -1)):
+            if places:
+                year = tx.leading_year(date)
+                parts.append(tables.facts_at(source, places).where(F.col("county_id").isNotNull() & year.isNotNull())
+                             .groupBy(F.lit(source).alias("source"), "county_id", year.alias("year"))
+                             .agg((F.count(F.lit(1)) * sign).alias("facts")))
+    return (reduce(DataFrame.unionByName, parts).groupBy("source", "county_id", "year")
+            .agg(F.sum("facts").alias("facts")).where("facts != 0"))
+
+
 def materialize_report(warehouse: Warehouse) -> DataFrame:
-    """Create the stored overview if absent, then replace all of it."""
-    warehouse.replace("overview", overview_rows(warehouse.frames()))
-    return warehouse.read("overview")
+    """Replace all of the stored overview, check it, and release it with the tables that it was made from."""
+    tables = warehouse.as_of_now()
+    warehouse.replace("fact_totals", fact_totals(tables, warehouse.released()))
+    # The facts themselves are not read again.
+    frames = WarehouseFrames(*map(tables.read, ("counties", "state_wages")), tables.with_current_ids("county_wages"),
+                             *map(tables.read, FACT_TABLES), rules=warehouse.rules)
+    warehouse.replace("overview", overview_rows(frames, totals=warehouse.with_current_ids("fact_totals")))
+    report = warehouse.read("overview")
+    check_report(report)
+    written = warehouse.as_of_now().versions
+    tables.versions.update({name: written[name] for name in ("fact_totals", "overview")})
+    warehouse.publish(tables)
+    return report
 
 
 def overview_with_fallback(warehouse: Warehouse, county: str | None = None, year: int | None = None) -> DataFrame:
-    """From the stored report when it exists, else from the base tables.
+    """From the stored report when it exists, else from the base tables, both as last released.
 
     Only a missing report triggers the fallback; the filters act the same
     on both paths. No staleness check is made.
     """
+    warehouse = warehouse.released() or warehouse
     if warehouse.exists("overview"):
         return where_county_year(warehouse.read("overview"), county, year)
     return overview_rows(warehouse.frames(), county, year)
@@ -179,11 +229,9 @@ def check_report(report: DataFrame) -> None:
 
 
 def refresh(spark: SparkSession, tables: FeedTables, warehouse: Warehouse) -> DataFrame:
-    """Load everything, rebuild the stored report, check it, read it back."""
+    """Load everything, rebuild and check the stored report, release both, read the report back."""
     warehouse.load(tables)
-    report = materialize_report(warehouse)
-    check_report(report)
-    return report
+    return materialize_report(warehouse)
 
 
 # ---------------------------------------------------------------- derived reports

@@ -8,11 +8,13 @@ Tables (all Parquet):
 * ``air``           one row per facility key (ai_combined), first landed record wins
 * ``water``         one row per facility key, first landed record wins
 * ``overview``      the stored overview report
+* ``fact_totals``   facts per feed, county id and year, from which the report is made
 
 ``build_frames`` computes every table from the raw feeds without writing;
 ``Warehouse`` stores them idempotently: the dimension keeps its ids and only
 appends new names, facts and wages only append keys that are not yet stored,
-and the report is replaced as a whole.
+and the report is replaced as a whole. Readers see all of it change at once,
+with the next release.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from countywatch.operators.dedup import first_per_key
 from countywatch.operators.joins import broadcast_if_small, materialize
 from countywatch.operators.keys import number_rows, only_new_keys, resolve
 from countywatch.plans.cleaning import clean_air, clean_water
-from countywatch.sources.store import current_version, next_version, shard_versions
+from countywatch.sources.store import complete_versions, current_version, live_shards, next_version, places_condition
 from countywatch.sources.tables import FeedTables
 
 LANDING_ORDER = ("fetch_id", "pos")
@@ -387,7 +389,8 @@ def enforce(checks: list[DataFrame], table: str) -> None:
 
 def _stored_schema(name: str) -> T.StructType:
     """Columns of a fact table's files and of their folders."""
-    return T.StructType([*TABLE_SCHEMAS[name].fields, *POSITION, T.StructField("shard", T.IntegerType())])
+    return T.StructType([*TABLE_SCHEMAS[name].fields, *POSITION,
+                         T.StructField("version", T.StringType()), T.StructField("shard", T.IntegerType())])
 
 
 def _shard() -> Column:
@@ -404,22 +407,63 @@ class Warehouse:
     position of every row, which decides between a stored and a new row of
     the same facility; ``read`` leaves it out. They are dealt into shards by
     facility, so a late snapshot rewrites only the shards that it changes.
+
+    A release names one version of every table. Loads write beside it, and
+    ``publish`` switches readers to the new facts, wages and report together;
+    a load that stops anywhere before leaves the last release as it was.
+    ``versions`` opens the warehouse at the given versions, for reading only.
     """
 
     TABLES = ("counties", "state_wages", "county_wages", "air", "water", "overview")
 
-    def __init__(self, spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES):
+    def __init__(self, spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES,
+                 versions: dict[str, int] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.rules = rules
+        self.versions = versions
+
+    def _up_to(self, name: str) -> int | None:
+        return None if self.versions is None else self.versions.get(name, 0)
+
+    def _new_version(self, name: str, replaces: Iterable[int] | None = None) -> str:
+        if self.versions is not None:
+            raise ValueError("a warehouse opened at given versions can only be read")
+        return next_version(self.spark, f"{self.root}/{name}", replaces)
+
+    # -- releases ----------------------------------------------------------
+
+    def as_of_now(self) -> Warehouse:
+        """The warehouse as it is now, whatever is written later."""
+        versions = {}
+        for name in (*self.TABLES, "fact_totals"):
+            complete = complete_versions(self.spark, f"{self.root}/{name}", self._up_to(name))
+            if complete:
+                versions[name] = complete[-1].number
+        return Warehouse(self.spark, self.root, self.rules, versions)
+
+    def released(self) -> Warehouse | None:
+        """The warehouse as last published, None before the first time."""
+        path = current_version(self.spark, f"{self.root}/release")
+        if path is None:
+            return None
+        rows = self.spark.read.schema("name string, version int").parquet(path).collect()
+        return Warehouse(self.spark, self.root, self.rules, {r["name"]: r["version"] for r in rows})
+
+    def publish(self, tables: Warehouse) -> None:
+        """Make ``tables``, the warehouse at some versions, the one that readers see."""
+        rows = self.spark.createDataFrame(list(tables.versions.items()), "name string, version int")
+        rows.coalesce(1).write.parquet(self._new_version("release"))
+
+    # -- tables ------------------------------------------------------------
 
     def path(self, name: str) -> str:
         """Folder of the table's current version, or of its first one to come."""
         folder = f"{self.root}/{name}"
-        return current_version(self.spark, folder) or next_version(self.spark, folder)
+        return current_version(self.spark, folder, self._up_to(name)) or next_version(self.spark, folder)
 
     def exists(self, name: str) -> bool:
-        return current_version(self.spark, f"{self.root}/{name}") is not None
+        return current_version(self.spark, f"{self.root}/{name}", self._up_to(name)) is not None
 
     def stored(self, name: str) -> DataFrame:
         """The table as stored, facts with their landing position."""
@@ -427,30 +471,52 @@ class Warehouse:
             return self.stored_facts(name, range(FACT_SHARDS))
         return self.spark.read.parquet(self.path(name))
 
+    def fact_places(self, name: str, shards: Iterable[int] = range(FACT_SHARDS)) -> set[tuple[str, int]]:
+        """(version, shard) of all folders that hold the current rows of ``shards``."""
+        return live_shards(self.spark, f"{self.root}/{name}", shards, self._up_to(name))
+
     def stored_facts(self, name: str, shards: Iterable[int]) -> DataFrame:
         """Stored rows of some shards of a fact table; the files of others are not read."""
-        parts = [self.spark.read.schema(_stored_schema(name)).parquet(path).where(F.col("shard").isin(live))
-                 for path, live in shard_versions(self.spark, f"{self.root}/{name}", shards)]
-        return _union(parts).drop("shard")
+        return self.facts_at(name, self.fact_places(name, shards))
+
+    def facts_at(self, name: str, places: set[tuple[str, int]]) -> DataFrame:
+        """The rows that lie in ``places``, in one scan."""
+        folder, schema = f"{self.root}/{name}", _stored_schema(name)
+        if not places:
+            return self.spark.createDataFrame([], schema).drop("version", "shard")
+        paths = [f"{folder}/version={version}" for version in sorted({v for v, _ in places})]
+        return (self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+                .where(places_condition(places)).drop("version", "shard"))
 
     def append_facts(self, name: str, rows: DataFrame) -> None:
-        """Add fact rows whose facilities are not stored yet."""
-        self._write_facts(rows, self.path(name))
+        """Add fact rows whose facilities are not stored yet, as a version of their own."""
+        if not self.exists(name):
+            self._write_facts(rows, self._new_version(name))
+        elif not rows.isEmpty():
+            self._write_facts(rows, self._new_version(name, []))
 
     @staticmethod
     def _write_facts(rows: DataFrame, path: str) -> None:
-        (rows.withColumn("shard", _shard()).hint("rebalance", "shard")
-         .write.mode("append").partitionBy("shard").parquet(path))
+        rows.withColumn("shard", _shard()).hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
 
     def read(self, name: str) -> DataFrame:
         rows = self.stored(name)
         return rows.drop(*LANDING_ORDER) if name in FACT_TABLES else rows
 
     def append_new(self, name: str, rows: DataFrame, keys: list[str], stored: DataFrame | None = None) -> None:
-        """Append rows whose key is not stored yet; a replay adds nothing."""
+        """Add rows whose key is not stored yet to a small table; a replay writes nothing."""
         if self.exists(name):
             rows = only_new_keys(rows, stored if stored is not None else self.stored(name), keys)
-        rows.write.mode("append").parquet(self.path(name))
+        self.extend(name, rows)
+
+    def extend(self, name: str, rows: DataFrame) -> None:
+        """Write a small table anew with ``rows`` added, unless there are none."""
+        if not self.exists(name):
+            self.replace(name, rows)
+            return
+        rows = materialize(rows)
+        if not rows.isEmpty():
+            self.replace(name, self.stored(name).unionByName(rows))
 
     def fold_facts(self, name: str, rows: DataFrame) -> None:
         """Fold fact rows with their landing position into the table ``name``.
@@ -473,13 +539,13 @@ class Warehouse:
         if late:
             rest = self.stored_facts(name, late).join(earlier.select(key), key, "left_anti")
             self._write_facts(rest.unionByName(earlier).unionByName(new),
-                              next_version(self.spark, f"{self.root}/{name}", late))
+                              self._new_version(name, late))
         else:
             self.append_facts(name, new)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Replace a table's whole content; ``rows`` may read the table itself."""
-        path = next_version(self.spark, f"{self.root}/{name}")
+        path = self._new_version(name)
         if name in FACT_TABLES:
             self._write_facts(rows, path)
         else:
@@ -502,19 +568,27 @@ class Warehouse:
         self.create_tables(("air", "water"))
 
     def register(self, database: str) -> None:
-        """Expose the stored tables in the session catalog as ``database.<table>``
-        so they can be queried with SQL."""
+        """Expose the released tables, or the stored ones before any release, in
+        the session catalog as ``database.<table>`` so they can be queried with SQL.
+
+        A fact table is a view of those folders of ``<table>_versions`` that are current.
+        """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-        for name in self.TABLES:
-            if not self.exists(name):
-                continue
-            if name in FACT_TABLES and len(shard_versions(self.spark, f"{self.root}/{name}", range(FACT_SHARDS))) > 1:
-                self.replace(name, self.stored(name))  # a catalog table is one folder
-            if self.spark.catalog.tableExists(f"{database}.{name}"):
-                self.spark.sql(f"ALTER TABLE `{database}`.`{name}` SET LOCATION '{self.path(name)}'")
+        tables = self.released() or self
+        for name in filter(tables.exists, self.TABLES):
+            facts = name in FACT_TABLES
+            table = f"{name}_versions" if facts else name
+            path = f"{self.root}/{name}" if facts else tables.path(name)
+            if self.spark.catalog.tableExists(f"{database}.{table}"):
+                self.spark.sql(f"ALTER TABLE `{database}`.`{table}` SET LOCATION '{path}'")
+                self.spark.catalog.refreshTable(f"`{database}`.`{table}`")
             else:
-                schema = _stored_schema(name) if name in FACT_TABLES else None  # an empty one has no file to tell it
-                self.spark.catalog.createTable(f"{database}.{name}", path=self.path(name), source="parquet", schema=schema)
+                schema = _stored_schema(name) if facts else None  # an empty one has no file to tell it
+                self.spark.catalog.createTable(f"{database}.{table}", path=path, source="parquet", schema=schema)
+            if facts:
+                columns = ", ".join(f.name for f in [*TABLE_SCHEMAS[name].fields, *POSITION])
+                self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT {columns} "
+                               f"FROM `{database}`.`{table}` WHERE {places_condition(tables.fact_places(name))}")
 
     def with_current_ids(self, name: str) -> DataFrame:
         """A stored table with each county under the id that it goes by now.
@@ -544,7 +618,7 @@ class Warehouse:
             offset = F.lit(0)
         new_rows = materialize(with_state(number_rows(names, "county_name", "county_id", offset), self.rules))
         enforce(dimension_rules(new_rows, self.rules), "counties")
-        new_rows.write.mode("append").parquet(self.path("counties"))
+        self.extend("counties", new_rows)
         return self.read("counties")
 
     def load_wages(self, tables: FeedTables, lookup: DataFrame) -> None:
