@@ -22,13 +22,15 @@ occurrence in every task before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from countywatch.operators.joins import broadcast_if_small, materialize
+from countywatch.operators.joins import materialize
 
 GRAM_WORDS = 25
 WINDOW_WORDS = 25
+# The deleted lines' numbers are broadcast up to this size, else joined by a shuffle.
+BROADCAST_BYTES = 100_000_000
 _KEY = ["doc_id", "text_hash"]
 
 
@@ -135,11 +137,18 @@ def dedup_lines(docs: DataFrame, gram_words: int = GRAM_WORDS, window_words: int
     alike. Null and empty texts stay as they are. Lines are compared as they
     are written, with their case and white space.
     """
-    gone = broadcast_if_small(materialize(repeated_lines(docs, gram_words, window_words)), 500_000)
-    gone = gone.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("gone").alias("_gone"))
-    match = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_gone", i)), "\n")
-    columns = [F.when(F.col("_gone").isNull(), F.col("text")).otherwise(rest).alias("text") if c == "text" else F.col(c)
+    gone = materialize(repeated_lines(docs, gram_words, window_words))
+    size = gone.agg(F.sum(F.size("gone") * 4 + 50)).first()[0] or 0
+    gone = F.broadcast(gone) if size <= BROADCAST_BYTES else gone
+
+    def own(name: str) -> Column:
+        """A column of ``docs``, whose names may be any."""
+        return F.col(f"d.`{name.replace('`', '``')}`")
+
+    match = own("doc_id").cast("long").eqNullSafe(F.col("g.doc_id")) & (F.xxhash64(own("text")) == F.col("g.text_hash"))
+    lost = F.col("g.gone")
+    rest = F.array_join(F.filter(F.split(own("text"), "\n"), lambda x, i: ~F.array_contains(lost, i)), "\n")
+    columns = [F.when(lost.isNull(), own("text")).otherwise(rest).alias("text") if c == "text" else own(c)
                for c in docs.columns if c != "lines_removed"]
-    return docs.join(gone, match, "left").select(
-        *columns, F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("lines_removed"))
+    return docs.alias("d").join(gone.alias("g"), match, "left").select(
+        *columns, F.coalesce(F.size(lost), F.lit(0)).cast("long").alias("lines_removed"))

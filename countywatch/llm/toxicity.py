@@ -99,6 +99,11 @@ class ToxicityModel:
 
     def marginals(self, found: list[float], at: list[int], n: int) -> list[float]:
         """Probability of being toxic for each token with evidence."""
+        return self.with_pairs(found, at, n)[0]
+
+    def with_pairs(self, found: list[float], at: list[int], n: int) -> tuple[list[float], list[float]]:
+        """The marginals, and for each token the probability that it and the token
+        right before it are both toxic, 0 where that one has no evidence."""
         start = np.array([1.0, 0.0])  # the text begins and ends next to a clean token
         forward, state = [], start
         last = -1
@@ -107,15 +112,18 @@ class ToxicityModel:
             state = state / state.sum()
             forward.append(state)
             last = i
-        out, back, following = [0.0] * len(at), start, n
+        out, pairs, back, following = [0.0] * len(at), [0.0] * len(at), start, n
         for j in range(len(at) - 1, -1, -1):
             back = self._steps(following - at[j] - 1) @ back
             both = forward[j] * back
             out[j] = float(both[1] / both.sum())
             back = back * (1.0, math.exp(min(50.0, self.bias + self.weight * found[j])))
             back = back / back.sum()
+            if j and at[j - 1] == at[j] - 1:
+                joint = forward[j - 1][:, None] * self._steps(0) * back
+                pairs[j] = float(joint[1, 1] / joint.sum())
             following = at[j]
-        return out
+        return out, pairs
 
     @staticmethod
     def features(marginals: list[float]) -> tuple[float, float, float]:
@@ -131,7 +139,8 @@ def _fit_field(model: ToxicityModel, sequences: list[tuple[int, list[float], lis
     """Gradient ascent on the likelihood of the token labels.
 
     The gradient of a conditional random field is the difference of observed
-    and expected features, and the expectations are the marginals.
+    and expected features. The expectations are the marginals of single tokens
+    and of neighbours. Tokens without evidence are left out of both sides.
     """
     strong = [[1.0 if toxic and e >= STRONG else 0.0 for e in found] for toxic, found, _, _ in sequences]
     total = max(1, sum(map(len, strong)))
@@ -140,11 +149,11 @@ def _fit_field(model: ToxicityModel, sequences: list[tuple[int, list[float], lis
         gradient = np.zeros(2)
         observed = expected = 0.0
         for labels, (_, found, at, n) in zip(strong, sequences):
-            p = model.marginals(found, at, n)
+            p, both = model.with_pairs(found, at, n)
             gradient += [sum(labels) - sum(p), sum((y - q) * e for y, q, e in zip(labels, p, found))]
             next_to = [j for j in range(1, len(at)) if at[j] == at[j - 1] + 1]
             observed += sum(labels[j] * labels[j - 1] for j in next_to)
-            expected += sum(p[j] * p[j - 1] for j in next_to)
+            expected += sum(both)
         rate = 4.0 / (1 + step / 10)
         model.bias += float(np.clip(rate * gradient[0] / total, -0.5, 0.5))
         model.weight += float(np.clip(rate * gradient[1] / total, -0.5, 0.5))

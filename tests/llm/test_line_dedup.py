@@ -1,6 +1,6 @@
 import random
 
-from countywatch.llm.line_dedup import dedup_lines
+from countywatch.llm.line_dedup import dedup_lines, repeated_lines
 from tests.llm.rows import SCHEMA, odd_rows, prose
 
 
@@ -49,3 +49,52 @@ def test_a_copy_becomes_empty(spark):
 
 def test_empty_table(spark):
     assert dedup_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def _runs(lines, words):
+    """(line, end) of the shortest run of ``words`` words from every line."""
+    for i in range(len(lines)):
+        total = 0
+        for j in range(i, len(lines)):
+            total += lines[j].count(" ") + 1
+            if total >= words:
+                yield i, j + 1
+                break
+
+
+def test_against_comparing_every_run(spark):
+    """Every run of 50 words that occurred before goes, and no line goes that did not."""
+    rng = random.Random(7)
+    stock = [prose(rng, rng.randint(1, 30)) for _ in range(40)]
+    texts = []
+    for _ in range(80):
+        lines = [rng.choice(stock) if rng.random() < 0.3 else prose(rng, rng.randint(1, 30)) for _ in range(rng.randint(1, 12))]
+        if texts and rng.random() < 0.6:
+            other = rng.choice(texts)
+            start = rng.randrange(len(other))
+            lines[2:2] = other[start:start + rng.randint(1, 8)]
+        texts.append(lines)
+    docs = spark.createDataFrame([(i, "\n".join(lines), "s", i) for i, lines in enumerate(texts)], SCHEMA)
+    got = {r["doc_id"]: set(r["gone"]) for r in repeated_lines(docs.repartition(3)).collect()}
+    seen_runs, seen_lines, must_go = set(), set(), 0
+    for i, lines in enumerate(texts):
+        gone = got.get(i, set())
+        for a, b in _runs(lines, 50):
+            if tuple(lines[a:b]) in seen_runs:
+                must_go += 1
+                assert set(range(a, b)) <= gone
+            seen_runs.add(tuple(lines[a:b]))
+        for k, line in enumerate(lines):
+            assert k not in gone or line in seen_lines
+            seen_lines.add(line)
+    assert must_go > 20
+
+
+def test_columns_of_any_name(spark):
+    rng = random.Random(3)
+    text = "\n".join(prose(rng, 30) for _ in range(4))
+    names = ["doc_id", "text", "_id", "_hash", "gone", "text_hash", "a.b", "g", "lines_removed"]
+    rows = [(i, text, *[i] * 7) for i in (1, 2)]
+    got = dedup_lines(spark.createDataFrame(rows, names)).orderBy("doc_id")
+    assert got.columns == names
+    assert [tuple(r) for r in got.collect()] == [(1, text, *[1] * 6, 0), (2, "", *[2] * 6, 4)]

@@ -17,14 +17,18 @@ def test_marginals_equal_a_sum_over_all_labellings():
         at = sorted(rng.sample(range(n), rng.randint(1, n)))
         found = [rng.uniform(0, 4) for _ in at]
         evidence = dict(zip(at, found))
-        total, toxic = 0.0, dict.fromkeys(at, 0.0)
+        total, toxic, both = 0.0, dict.fromkeys(at, 0.0), dict.fromkeys(at, 0.0)
         for labels in itertools.product((0, 1), repeat=n):
             score = sum(y * (model.bias + model.weight * evidence.get(i, 0.0)) for i, y in enumerate(labels))
             score += model.follow * sum(a * b for a, b in zip(labels, labels[1:]))
             total += math.exp(score)
             for i in at:
                 toxic[i] += labels[i] * math.exp(score)
-        assert model.marginals(found, at, n) == pytest.approx([toxic[i] / total for i in at])
+                if i - 1 in both:
+                    both[i] += labels[i] * labels[i - 1] * math.exp(score)
+        single, pairs = model.with_pairs(found, at, n)
+        assert single == model.marginals(found, at, n) == pytest.approx([toxic[i] / total for i in at])
+        assert pairs == pytest.approx([both[i] / total for i in at])
 
 
 def test_learns_from_labels_and_finds_the_words(spark):
