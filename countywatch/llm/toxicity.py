@@ -99,11 +99,14 @@ class ToxicityModel:
 
     def marginals(self, found: list[float], at: list[int], n: int) -> list[float]:
         """Probability of being toxic for each token with evidence."""
-        return self.with_pairs(found, at, n)[0]
+        return self._passes(found, at, n, False)[0]
 
     def with_pairs(self, found: list[float], at: list[int], n: int) -> tuple[list[float], list[float]]:
         """The marginals, and for each token the probability that it and the token
         right before it are both toxic, 0 where that one has no evidence."""
+        return self._passes(found, at, n, True)
+
+    def _passes(self, found: list[float], at: list[int], n: int, with_pairs: bool) -> tuple[list[float], list[float]]:
         start = np.array([1.0, 0.0])  # the text begins and ends next to a clean token
         forward, state = [], start
         last = -1
@@ -119,7 +122,7 @@ class ToxicityModel:
             out[j] = float(both[1] / both.sum())
             back = back * (1.0, math.exp(min(50.0, self.bias + self.weight * found[j])))
             back = back / back.sum()
-            if j and at[j - 1] == at[j] - 1:
+            if with_pairs and j and at[j - 1] == at[j] - 1:
                 joint = forward[j - 1][:, None] * self._steps(0) * back
                 pairs[j] = float(joint[1, 1] / joint.sum())
             following = at[j]
