@@ -15,13 +15,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countywatch.functions import text as tx
 from countywatch.operators.history import merge_history, version_openings, versions
 from countywatch.operators.joins import broadcast_if_small, materialize
 from countywatch.operators.keys import only_new_keys
 from countywatch.plans import cleaning, reports
 from countywatch.plans.facilities import HISTORY_ATTRS, history_rows
 from countywatch.plans.water_cases import CASE, STATE_COLUMNS, merge_case_status, snapshot_changes
-from countywatch.plans.warehouse import (DEFAULT_RULES, FACT_TABLES, LANDING_ORDER, Rules, Warehouse, air_rules, enforce)
+from countywatch.plans.register import facility_register
+from countywatch.plans.wages import landed_revisions, long_wages, revise
+from countywatch.plans.warehouse import AIR_COLUMNS, DEFAULT_RULES, FACT_TABLES, LANDING_ORDER, Rules, Warehouse, stage_facts
 from countywatch.plans.warehouse import load_air as air_rows
 from countywatch.session import run_folder
 from countywatch.sources import landing
@@ -95,8 +98,7 @@ def append_new_air_facts(spark: SparkSession, source_dir: str, warehouse_dir: st
         stored_part = t.air_actions.where(F.col("fetch_id") <= cutoff)
         wh.fold_facts("air", air_rows(stored_part, lookup, keep_order=True))
     batch = air_rows(t.air_actions.where(F.col("fetch_id") > cutoff), lookup, keep_order=True)
-    new_rows = materialize(only_new_keys(batch, wh.read("air"), ["ai_combined"]))
-    enforce(air_rules(new_rows, counties), "air")
+    new_rows = stage_facts("air", only_new_keys(batch, wh.read("air"), ["ai_combined"]), counties)
     wh.append_facts("air", new_rows)
     return new_rows.drop(*LANDING_ORDER)
 
@@ -207,6 +209,67 @@ def merge_newest_snapshot(spark: SparkSession, source_dir: str, warehouse_dir: s
     return after.join(known, ["ai", "version"], "left").select(*after.columns, change.alias("change"))
 
 
+def largest_snapshot(feed: DataFrame) -> int | None:
+    """The fetch_id with the most records, copies counted once; of equals the smallest."""
+    sizes = feed.select(*LANDING_ORDER).distinct().groupBy("fetch_id").agg(F.count(F.lit(1)).alias("records"))
+    return sizes.agg(F.max_by("fetch_id", F.struct("records", -F.col("fetch_id")))).first()[0]
+
+
+def _retract_air(air: DataFrame, fetch_id: int | None, wh: Warehouse) -> DataFrame:
+    """Replace the stored facts of a snapshot by the next records of their facilities; returns what became of them."""
+    key = "ai_combined"
+    gone = materialize(wh.stored("air").where(F.col("fetch_id") == F.lit(fetch_id)).select(key))
+    others = air.where(F.col("fetch_id") != F.lit(fetch_id)).join(
+        broadcast_if_small(gone), tx.facility_key("ai", "facility_name") == F.col(key), "left_semi")
+    successors = stage_facts("air", air_rows(others, wh.lookup(), wh.rules, keep_order=True), wh.read("counties"))
+    wh.retract_facts("air", fetch_id, successors)
+    effect = F.when(F.col("fetch_id").isNull(), "removed").otherwise("replaced")
+    return gone.join(successors, key, "left").select(
+        key, effect.alias("effect"), "fetch_id", *[c for c in AIR_COLUMNS if c != key])
+
+
+def retract_air_snapshot(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
+                         fetch_id: int | None = None) -> DataFrame:
+    """Take a faulty air snapshot, by default the largest, back out of the loaded warehouse.
+
+    Every fact that it brought gives way to the facility's first record in
+    the other snapshots, or goes if there is none; the counties keep their
+    ids. The stored report follows. Returns one row per such fact with what
+    is stored now. Retracting the snapshot again must change nothing; the job
+    fails if it does. Remove the snapshot from the source folder as well, or
+    the next load brings its records back.
+    """
+    t = FeedTables(spark, source_dir)
+    wh = _warehouse(spark, "retract_snapshot", warehouse_dir, DEFAULT_RULES)
+    if not wh.exists("air"):
+        reports.refresh(spark, t, wh)
+    if fetch_id is None:
+        fetch_id = largest_snapshot(t.air_actions)
+    changes = _retract_air(t.air_actions, fetch_id, wh)
+    reports.materialize_report(wh)
+    with _no_new_version(wh, "air"):
+        _retract_air(t.air_actions, fetch_id, wh)
+    return changes
+
+
+def apply_wage_revisions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Apply the landed wage files to the stored wages, which begin as the wage sheet; returns how each was revised."""
+    t = FeedTables(spark, source_dir)
+    wh = _warehouse(spark, "wage_revisions", warehouse_dir, DEFAULT_RULES)
+    stored = wh.read("sheet_wages") if wh.exists("sheet_wages") else long_wages(t.wage_sheet)
+    revised = materialize(revise(stored, landed_revisions(t.landed_files)))
+    wh.replace("sheet_wages", revised.select("year", "jurisdiction", "wage"))
+    return revised
+
+
+def store_facility_register(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store the register of all regulated facilities and read it back."""
+    t = FeedTables(spark, source_dir)
+    wh = _warehouse(spark, "facility_register", warehouse_dir, DEFAULT_RULES)
+    wh.replace("facility_register", facility_register(t.air_actions, t.water_actions, wh.rules))
+    return wh.read("facility_register")
+
+
 def clean_feed_files(spark: SparkSession, source_dir: str, feed: str, output_dir: str | None = None) -> DataFrame:
     """Clean every landed record of ``feed`` ('air' or 'water') and write them as CSV with a header."""
     clean = {"air": cleaning.clean_air_feed, "water": cleaning.clean_water_feed}[feed](spark, source_dir)

@@ -411,3 +411,51 @@ SELECT ai, CAST(row_number() OVER (PARTITION BY ai ORDER BY fetch_id, pos) AS IN
        lead(fetch_id) OVER (PARTITION BY ai ORDER BY fetch_id, pos) IS NULL AS is_current
 FROM o
 """
+
+WATER_CASE_BACKLOG_SQL = f"""
+WITH {LATEST_CASES},
+dated AS (SELECT {_key('county')} AS county_key, {_date('enforcement_action_issued')} AS issued,
+                 {_date('case_closed')} AS closed, case_closed FROM latest),
+cases AS (SELECT * FROM dated WHERE issued <= DATE '2025-09-30' AND (case_closed IS NULL OR closed >= issued)),
+months AS (SELECT county_key, CAST(unnest(generate_series(date_trunc('month', min(issued)), TIMESTAMP '2025-09-01',
+                                                          INTERVAL 1 MONTH)) AS DATE) AS month
+           FROM cases GROUP BY county_key)
+SELECT m.county_key, m.month, count(*) FILTER (WHERE date_trunc('month', issued) = month) AS issued,
+       count(*) FILTER (WHERE date_trunc('month', closed) = month) AS closed,
+       count(*) FILTER (WHERE issued < month + INTERVAL 1 MONTH
+                        AND (closed IS NULL OR closed >= month + INTERVAL 1 MONTH)) AS open_at_end
+FROM months m JOIN cases c ON c.county_key IS NOT DISTINCT FROM m.county_key
+GROUP BY 1, 2
+"""
+
+WATER_CASE_SURVIVAL_SQL = f"""
+WITH {LATEST_CASES},
+dated AS (SELECT program, {_date('enforcement_action_issued')} AS issued, {_date('case_closed')} AS closed, case_closed,
+                 CAST(requested_at AS DATE) AS seen FROM latest JOIN fetch_log USING (fetch_id)),
+cases AS (SELECT program, coalesce(closed, seen) - issued AS days, closed IS NOT NULL AS ended FROM dated
+          WHERE issued <= seen AND (case_closed IS NULL OR closed BETWEEN issued AND seen)),
+ends AS (SELECT program, days, count(*) AS closed FROM cases WHERE ended GROUP BY 1, 2),
+risks AS (SELECT e.program, e.days, e.closed, count(*) AS at_risk
+          FROM ends e JOIN cases c ON c.program IS NOT DISTINCT FROM e.program AND c.days >= e.days GROUP BY 1, 2, 3)
+SELECT program, CAST(days AS INTEGER) AS days, at_risk, closed,
+       product(1 - closed / at_risk) OVER (PARTITION BY program ORDER BY days) AS share_open
+FROM risks
+"""
+
+FACILITY_REGISTER_SQL = f"""
+WITH {LATEST_CASES},
+records AS (SELECT ai, 'air' AS feed, facility_name AS name, county, addressinfo AS address, fetch_id, pos FROM air_actions
+            UNION ALL SELECT ai_id, 'water', ai_name, county, address, fetch_id, pos FROM water_actions),
+facilities AS (
+    SELECT ai, last(name ORDER BY fetch_id, pos, feed) FILTER (WHERE name IS NOT NULL) AS name,
+           last({_key('county')} ORDER BY fetch_id, pos, feed) FILTER (WHERE county IS NOT NULL) AS county_key,
+           last(address ORDER BY fetch_id, pos, feed) FILTER (WHERE address IS NOT NULL) AS address,
+           CASE WHEN min(feed) = max(feed) THEN min(feed) ELSE 'both' END AS feeds, max(fetch_id) AS last_fetch_id
+    FROM records WHERE ai IS NOT NULL GROUP BY ai),
+actions AS (SELECT ai, count(*) AS n FROM (SELECT DISTINCT ai, action_description, achieved_date FROM air_actions) GROUP BY ai),
+cases AS (SELECT ai_id AS ai, count(DISTINCT enforcement_action_no) AS n FROM water_actions GROUP BY 1),
+open AS (SELECT ai_id AS ai, count(*) AS n FROM latest WHERE case_closed IS NULL GROUP BY 1)
+SELECT f.ai, name, county_key, address, feeds, coalesce(actions.n, 0) AS air_actions, coalesce(cases.n, 0) AS water_cases,
+       coalesce(open.n, 0) AS open_cases, last_fetch_id
+FROM facilities f LEFT JOIN actions USING (ai) LEFT JOIN cases USING (ai) LEFT JOIN open USING (ai)
+"""

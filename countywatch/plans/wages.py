@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from countywatch.functions import text as tx
 from countywatch.plans.warehouse import DEFAULT_RULES, Rules
+from countywatch.sources.landing import wage_cells
 from countywatch.sources.tables import FeedTables
 
 
@@ -60,6 +61,47 @@ def state_vs_mean(long: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
                     (F.col("state_wage") - F.col("county_mean")).alias("difference"))
 
 
+def landed_revisions(landed_files: DataFrame) -> DataFrame:
+    """Wages of all landed wage files, with the time at which each file was written."""
+    written = landed_files.select("file_id", "modified_at")
+    return wage_cells(landed_files).join(written, "file_id")
+
+
+def revise(stored: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Apply republished wages to ``stored`` (year, jurisdiction, wage), the newest winning.
+
+    Revisions are applied in the order of their file's time, its id and the
+    line. Those without a wage or a year are skipped. Returns one row per year
+    and jurisdiction:
+
+    * ``original_wage``: the wage before all revisions
+    * ``wage``: the wage after them
+    * ``changes``: revisions that set another value than the one before them
+    * ``last_file_id``: file of the last such revision
+
+    Revisions are compared within each day first and then from day to day, so
+    no task gets all revisions of a wage that every file repeats.
+    """
+    pair = ["year", "jurisdiction"]
+    order = ["modified_at", "file_id", "line", "wage"]
+    steps = revisions.where("wage is not null and year is not null").withColumn("day", F.to_date("modified_at"))
+    steps = steps.withColumn("before", F.lag("wage").over(Window.partitionBy(*pair, "day").orderBy(*order)))
+    at, changed = F.struct(*order), F.col("before") != F.col("wage")
+    days = steps.groupBy(*pair, "day").agg(
+        F.min_by(F.struct("wage", "file_id"), at).alias("first"), F.max_by("wage", at).alias("wage"),
+        F.count_if(changed).alias("changes"), F.max_by("file_id", F.when(changed, at)).alias("last_file_id"))
+    # What is stored comes before the first day.
+    days = days.unionByName(stored.select(*pair, "wage"), allowMissingColumns=True)
+    days = days.withColumn("before", F.lag("wage").over(Window.partitionBy(*pair).orderBy(F.col("day").asc_nulls_first())))
+    opens = F.col("day").isNotNull() & ~F.col("before").eqNullSafe(F.col("first.wage"))
+    file_id = F.coalesce("last_file_id", F.when(opens, F.col("first.file_id")))
+    original = F.max(F.when(F.col("day").isNull(), F.col("wage")))
+    return days.groupBy(*pair).agg(
+        original.alias("original_wage"), F.coalesce(F.max_by("wage", "day"), original).alias("wage"),
+        F.sum(F.coalesce("changes", F.lit(0)) + opens.cast("int")).alias("changes"),
+        F.max_by(file_id, F.when(file_id.isNotNull(), F.col("day"))).alias("last_file_id"))
+
+
 def _long(spark: SparkSession, source_dir: str) -> DataFrame:
     return long_wages(FeedTables(spark, source_dir).wage_sheet)
 

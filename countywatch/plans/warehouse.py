@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -328,19 +328,17 @@ def dimension_rules(counties: DataFrame, rules: Rules = DEFAULT_RULES) -> list[D
     })]
 
 
-def air_rules(air: DataFrame, counties: DataFrame) -> list[DataFrame]:
-    return [
-        _count_rules(air, {"air_city_length": F.coalesce(F.length("city") > 50, F.lit(False)),
-                           "air_text_length": _too_long(AIR_TEXT, 255)}),
-        _missing_fk("air_fk", air, "county_id", counties, "county_id"),
-    ]
+def fact_row_rules(name: str) -> dict[str, Column]:
+    """What makes a row of the fact table ``name`` wrong, by rule."""
+    if name == "air":
+        return {"air_city_length": F.coalesce(F.length("city") > 50, F.lit(False)),
+                "air_text_length": _too_long(AIR_TEXT, 255)}
+    return {"water_text_length": _too_long(WATER_TEXT, 255)}
 
 
-def water_rules(water: DataFrame, counties: DataFrame) -> list[DataFrame]:
-    return [
-        _count_rules(water, {"water_text_length": _too_long(WATER_TEXT, 255)}),
-        _missing_fk("water_fk", water, "county_id", counties, "county_id"),
-    ]
+def fact_rules(name: str, facts: DataFrame, counties: DataFrame) -> list[DataFrame]:
+    return [_count_rules(facts, fact_row_rules(name)),
+            _missing_fk(f"{name}_fk", facts, "county_id", counties, "county_id")]
 
 
 def wage_rules(county_wages: DataFrame, state_wages: DataFrame) -> list[DataFrame]:
@@ -367,8 +365,8 @@ def constraint_report(tables: FeedTables, rules: Rules = DEFAULT_RULES) -> DataF
     water_keys = clean_water(tables.water_actions).select("ai_combined")
     return _union(
         dimension_rules(frames.counties, rules)
-        + air_rules(frames.air, frames.counties)
-        + water_rules(frames.water, frames.counties)
+        + fact_rules("air", frames.air, frames.counties)
+        + fact_rules("water", frames.water, frames.counties)
         + wage_rules(frames.county_wages, frames.state_wages)
         + [_repeats("air_key_repeat", air_keys, "ai_combined"),
            _repeats("water_key_repeat", water_keys, "ai_combined")])
@@ -378,11 +376,28 @@ class ConstraintViolation(ValueError):
     """Raised before a table is written when its rules show violations."""
 
 
+def _stop_on(violations: dict[str, int], table: str) -> None:
+    bad = [f"{rule}={n}" for rule, n in violations.items() if n]
+    if bad:
+        raise ConstraintViolation(f"{table}: " + ", ".join(bad))
+
+
 def enforce(checks: list[DataFrame], table: str) -> None:
     """Raise ``ConstraintViolation`` when any rule has violations."""
-    bad = [(r["rule"], r["violations"]) for r in _union(checks).collect() if r["violations"]]
-    if bad:
-        raise ConstraintViolation(f"{table}: " + ", ".join(f"{rule}={n}" for rule, n in bad))
+    _stop_on({r["rule"]: r["violations"] for r in _union(checks).collect()}, table)
+
+
+def stage_facts(name: str, facts: DataFrame, counties: DataFrame) -> DataFrame:
+    """Store fact rows for the steps before their table is written; raise if any breaks a rule.
+
+    Rules on single rows are counted while the rows are stored, so only the
+    county ids are read again.
+    """
+    seen = Observation()
+    staged = materialize(facts.observe(seen, *[F.count_if(wrong).alias(rule) for rule, wrong in fact_row_rules(name).items()]))
+    _stop_on(seen.get, name)
+    enforce([_missing_fk(f"{name}_fk", staged, "county_id", counties, "county_id")], name)
+    return staged
 
 
 # ---------------------------------------------------------------- stored warehouse
@@ -543,6 +558,18 @@ class Warehouse:
         else:
             self.append_facts(name, new)
 
+    def retract_facts(self, name: str, fetch_id: int, successors: DataFrame) -> None:
+        """Take out the facts that a snapshot brought and put ``successors`` in their place.
+
+        One write replaces the shards that hold such facts. Without any,
+        nothing is written, so retracting a snapshot again changes nothing.
+        """
+        retracted = F.col("fetch_id").eqNullSafe(F.lit(fetch_id))
+        shards = [r[0] for r in self.stored(name).where(retracted).select(_shard()).distinct().collect()]
+        if shards:
+            rest = self.stored_facts(name, shards).where(~retracted)
+            self._write_facts(rest.unionByName(successors), self._new_version(name, shards))
+
     def replace(self, name: str, rows: DataFrame) -> None:
         """Replace a table's whole content; ``rows`` may read the table itself."""
         path = self._new_version(name)
@@ -633,12 +660,10 @@ class Warehouse:
     def load_fact_table(self, name: str, tables: FeedTables, counties: DataFrame, lookup: DataFrame) -> None:
         """Check the first record of every facility and fold them into the stored table."""
         if name == "air":
-            rows = materialize(load_air(tables.air_actions, lookup, self.rules, keep_order=True))
-            enforce(air_rules(rows, counties), name)
+            rows = load_air(tables.air_actions, lookup, self.rules, keep_order=True)
         else:
-            rows = materialize(load_water(tables.water_actions, lookup, self.rules, keep_order=True))
-            enforce(water_rules(rows, counties), name)
-        self.fold_facts(name, rows)
+            rows = load_water(tables.water_actions, lookup, self.rules, keep_order=True)
+        self.fold_facts(name, stage_facts(name, rows, counties))
 
     def lookup(self) -> DataFrame:
         """The stored dimension's key lookup, broadcast after a size check."""

@@ -228,3 +228,21 @@ stored AS (SELECT DISTINCT ai_combined FROM air_clean WHERE fetch_id <= (SELECT
 all_air AS ({AIR_FACTS_SELECT})
 SELECT * FROM all_air WHERE ai_combined NOT IN (SELECT ai_combined FROM stored)
 """
+
+RETRACT_SNAPSHOT_SQL = WAREHOUSE_CTES + r"""
+, largest AS (SELECT fetch_id FROM air_actions GROUP BY fetch_id ORDER BY count(DISTINCT pos) DESC, fetch_id LIMIT 1),
+others AS (SELECT *, row_number() OVER (PARTITION BY ai_combined ORDER BY fetch_id, pos) AS place,
+                  regexp_replace(string_split(city_state_zip, ',')[3], '^\s+|\s+$', '', 'g') AS third
+           FROM air_clean WHERE fetch_id <> (SELECT fetch_id FROM largest))
+SELECT f.ai_combined, CASE WHEN o.fetch_id IS NULL THEN 'removed' ELSE 'replaced' END AS effect, o.fetch_id,
+       o.achieved_date, o.action_description, o.addressinfo AS address, string_split(o.city_state_zip, ',')[1] AS city,
+       CASE WHEN o.fetch_id IS NULL THEN NULL
+            WHEN regexp_full_match(split_part(third, '-', 1), '[0-9]+(\.[0-9]+)?')
+            THEN CAST(split_part(split_part(third, '-', 1), '.', 1) AS INTEGER) ELSE 0 END AS zip_code,
+       l.county_id, o.documents
+FROM air_first f
+LEFT JOIN others o ON o.ai_combined = f.ai_combined AND o.place = 1
+LEFT JOIN lookup l ON l.k = regexp_replace(replace(lower(regexp_replace(o.county, '^\s+|\s+$', '', 'g')), 'county', ''),
+                                           '^\s+|\s+$', '', 'g')
+WHERE f.fetch_id = (SELECT fetch_id FROM largest)
+"""
