@@ -80,6 +80,10 @@ def main(argv: list[str] | None = None) -> int:
     fetch.add_argument("--feed", required=True, action="append", metavar="NAME=URL", help="air_enforcement or water_enforcement")
     fetch.add_argument("--source", required=True, help="folder of the wage_sheet table")
     fetch.add_argument("--warehouse", required=True)
+    retract = sub.add_parser("retract", help="take a faulty air snapshot back out of the warehouse")
+    retract.add_argument("--source", required=True)
+    retract.add_argument("--warehouse", required=True)
+    retract.add_argument("--snapshot", required=True, type=int, metavar="FETCH_ID")
     args = parser.parse_args(argv)
     if args.command == "report":
         try:
@@ -103,6 +107,10 @@ def main(argv: list[str] | None = None) -> int:
         wages = FeedTables(spark, args.source).wage_sheet
         for row in jobs.fetch_and_load_feeds(spark, addresses, wages, args.warehouse).collect():
             print(row.asDict())
+    elif args.command == "retract":
+        changes = jobs.retract_air_snapshot(spark, args.source, args.warehouse, args.snapshot)
+        for row in changes.groupBy("effect").count().orderBy("effect").collect():
+            print(f"{row['effect']}: {row['count']} facts")
     elif args.command == "report":
         df = REPORTS[args.name](spark, args.source, **filters)
         if args.format == "csv":

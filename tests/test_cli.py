@@ -31,3 +31,10 @@ def test_report_filters(spark, scratch_dir):
     assert as_rows(spark.read.parquet(out)) == [("Alder", 2021, 1, "air")]  # the other fact of that year is water
     with pytest.raises(SystemExit):
         cli.main(["report", "--source", src, "--name", "null_profile", "--out", out, "--year", "2021"])
+
+
+def test_retract_tells_what_became_of_the_facts(spark, scratch_dir, capsys):
+    again = (3, 0, "1", "Mill", "Cedar", "2B - Order", "2022-05-01", "1 Main St", "Oakton,EL,21001", None)  # made up
+    src = fx.write_tables(spark, f"{scratch_dir}/src", air=[*fx.AIR, again])
+    assert cli.main(["retract", "--source", src, "--warehouse", f"{scratch_dir}/wh", "--snapshot", "1"]) == 0
+    assert capsys.readouterr().out.splitlines() == ["removed: 4 facts", "replaced: 1 facts"]
