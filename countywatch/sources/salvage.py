@@ -27,9 +27,9 @@ def _no_constant(name: str) -> None:
 _DECODER = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_no_constant)
 
 
-def leading_objects(text: str) -> list[str]:
+def leading_objects(text: str | None) -> list[str]:
     """JSON texts of the objects that stand whole at the start of an array, which may break off anywhere."""
-    start = _ARRAY_START.match(text)
+    start = _ARRAY_START.match(text or "")
     found: list[str] = []
     while start:
         at = _SPACE.match(text, start.end()).end()

@@ -94,7 +94,7 @@ def test_applying_wage_files_again_leaves_the_wages(spark, scratch_dir):
     ('[{"a":1}][{"b":2}]', ['{"a":1}']),
     ('[{"a":1} {"b":2}]', ['{"a":1}']),
     ('[{"a":1},3,{"b":2}]', ['{"a":1}']),
-    ('[{"a":NaN}]', []), ("[{'a':1}]", []), ("[]", []), ("", []), ("<html>", []), ('{"error":"busy"}', []),
+    ('[{"a":NaN}]', []), ("[{'a':1}]", []), ("[]", []), ("", []), (None, []), ("<html>", []), ('{"error":"busy"}', []),
     ('[{"a":' + "[" * 100_000, []),
 ])
 def test_leading_objects(text, found):
