@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from countywatch.functions import text as tx
 from countywatch.operators.dedup import first_per_key, last_per_key
 from countywatch.operators.joins import broadcast_if_small
+from countywatch.session import run_folder
 from countywatch.sources.tables import FeedTables
 
 CASE = "enforcement_action_no"
@@ -230,8 +231,13 @@ def closure_examples(latest: DataFrame, within_days: int = 180) -> DataFrame:
 
 
 def closure_model(train: DataFrame):
-    """Fit a logistic regression on one-hot encoded categorical features."""
-    from pyspark.ml import Pipeline
+    """Fit a logistic regression on one-hot encoded categorical features.
+
+    The model is stored and read back, which leaves its training summary
+    behind. That summary holds the session, and once the session has observed
+    any rows, Spark can no longer send it to the tasks that score.
+    """
+    from pyspark.ml import Pipeline, PipelineModel
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
@@ -243,7 +249,9 @@ def closure_model(train: DataFrame):
         VectorAssembler(inputCols=encoded, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]
-    return Pipeline(stages=stages).fit(train)
+    path = run_folder(train.sparkSession, "closure_model")
+    Pipeline(stages=stages).fit(train).save(path)
+    return PipelineModel.load(path)
 
 
 def score_closures(latest: DataFrame, train_years: tuple[int, int] = (2014, 2022),

@@ -7,6 +7,7 @@ import math
 import os
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,6 +66,20 @@ def test_closure_model_auc_on_held_out_cases(spark, sf_dir):
     assert auc >= 0.70
 
 
+def test_closures_are_scored_in_a_session_that_has_observed_rows(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    # Made-up cases: those of one program close within a month, those of the other stay open.
+    cases = [(f"{program}-{year}-{i}", program, "Notice", "Soil", "Alder", f"{year}-03-01", closed and f"{year}-03-{i + 10}")
+             for year in (2020, 2021, 2023) for i in range(9) for program, closed in (("Fast", True), ("Slow", None))]
+    latest = spark.createDataFrame(cases, f"{water_cases.CASE} string, program string, enforcement_action string, media string, "
+                                          "county string, enforcement_action_issued string, case_closed string")
+    scores = {r[0]: r[1] for r in water_cases.score_closures(latest).collect()}
+    assert len(scores) == 18
+    assert all((p > 0.5) == case.startswith("Fast") for case, p in scores.items())
+
+
 def test_fetch_lands_only_successful_feeds(spark, scratch_dir):
     good = os.path.join(scratch_dir, "air.json")
     with open(good, "w") as f:
