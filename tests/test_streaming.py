@@ -57,6 +57,17 @@ def test_snapshot_landed_twice_adds_nothing(spark, scratch_dir):
     assert as_rows(wh.read("air")) == as_rows(warehouse.air_facts(spark, src))
 
 
+def test_a_landing_of_many_files_is_folded_at_once(spark, scratch_dir):
+    tables = FeedTables(spark, fx.write_tables(spark, os.path.join(scratch_dir, "src")))
+    folder = os.path.join(scratch_dir, "air")
+    tables.air_actions.repartition(5, "pos").write.parquet(os.path.join(folder, "a"))
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    wh.load_counties(tables)
+    folded = []
+    ingest.fold_snapshots(spark, wh, {"air": folder}, os.path.join(scratch_dir, "cp"), lambda: folded.append(wh.read("air").count()))
+    assert folded == [5]
+
+
 def test_overview_refresh_stream_equals_batch_overview(spark, scratch_dir):
     src = fx.write_tables(spark, os.path.join(scratch_dir, "src"))
     tables = FeedTables(spark, src)
