@@ -117,6 +117,18 @@ def test_first_seen_facilities(spark, scratch_dir, sf_dir):
     assert rows == sorted([(ai, f, p, n, requested.get(f)) for ai, (f, p, n) in want.items()], key=repr)
 
 
+def test_first_seen_is_the_earliest_record_of_a_landing_whatever_its_files(spark, scratch_dir):
+    # Made-up records: the file that is written first holds the later snapshot.
+    rows = [(n, 0, "1", name, "Alder", "1A", "2021-01-01", "a", "b", None) for n, name in ((1, "Mill"), (2, "Mill Inc"))]
+    tables = FeedTables(spark, fx.write_tables(spark, os.path.join(scratch_dir, "src"), air=rows))
+    folder = os.path.join(scratch_dir, "air")
+    for n in (2, 1):
+        land(spark, tables.air_actions.where(F.col("fetch_id") == n), folder, f"part-{n}")
+    got = ingest.first_seen_facilities(spark, folder, tables.fetch_log, os.path.join(scratch_dir, "out"),
+                                       os.path.join(scratch_dir, "cp"))
+    assert [(r["first_fetch_id"], r["facility_name"]) for r in got.collect()] == [(1, "Mill")]
+
+
 def test_quarantine_split(spark, scratch_dir):
     # Made-up records, one per quarantine rule and one usable.
     rows = [(1, 0, " ", "x", "Alder", "1A", "2021-01-01", "a", "b", None),
