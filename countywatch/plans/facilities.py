@@ -201,22 +201,25 @@ def entity_clusters(air: DataFrame, water: DataFrame) -> DataFrame:
     components, so no pairs within a key are ever produced.
     """
     def records(df: DataFrame, feed: str, id_col: str, name_col: str, addr_col: str) -> DataFrame:
-        zip_code = tx.clean_zip(tx.part(tx.split_parts("city_state_zip", ","), 2))
         return df.where(F.col(id_col).isNotNull()).select(
             F.concat(F.lit(feed + ":"), F.col(id_col)).alias("node"),
             F.lit(feed).alias("feed"), F.col(id_col).alias("facility_id"),
-            F.col(name_col).alias("facility_name"), name_match_key(F.col(name_col)).alias("nkey"),
-            tx.site_key(addr_col, zip_code).alias("site"), zip_code.alias("zip"))
+            F.col(name_col).alias("facility_name"), F.col(addr_col).alias("address"), "city_state_zip")
 
+    # Snapshots repeat most records, so the texts are normalised once for each different one, and stored.
     recs = (records(air, "air", "ai", "facility_name", "addressinfo")
-            .unionByName(records(water, "water", "ai_id", "ai_name", "address")))
+            .unionByName(records(water, "water", "ai_id", "ai_name", "address"))).distinct()
+    zip_code = tx.clean_zip(tx.part(tx.split_parts("city_state_zip", ","), 2))
+    recs = recs.select("node", "feed", "facility_id", "facility_name", name_match_key(F.col("facility_name")).alias("nkey"),
+                       zip_code.alias("zip"), "address")
     usable = (F.col("nkey") != "") & (F.col("zip") != 0)
-    keyed = recs.select(
-        "node",
+    site = tx.site_key("address", "zip")
+    recs = materialize(recs.select(
+        "node", "feed", "facility_id", "facility_name",
         F.when(usable, F.concat_ws("|", F.lit("n"), "nkey", F.col("zip").cast("string"))).alias("k1"),
-        F.when(F.col("site").isNotNull() & (F.col("nkey") != ""),
-               F.concat_ws("|", F.lit("s"), "site", F.split("nkey", " ")[0])).alias("k2"))
-    keys = keyed.select("node", F.col("k1").alias("k")).unionByName(keyed.select("node", F.col("k2").alias("k")))
+        F.when(site.isNotNull() & (F.col("nkey") != ""),
+               F.concat_ws("|", F.lit("s"), site, F.split("nkey", " ")[0])).alias("k2")))
+    keys = recs.select("node", F.explode(F.array("k1", "k2")).alias("k"))
     edges = star_edges(keys, "k", "node")
     comps = with_component_size(connected_components(recs.select("node"), edges))
     names = recs.groupBy("node", "feed", "facility_id").agg(
