@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import pickle
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from countywatch.plans import jobs
 from countywatch.plans.warehouse import AIR_COLUMNS, FACT_SHARDS, TABLE_SCHEMAS, POSITION, Warehouse
 from countywatch.sources import landing
+from countywatch.sources.feeds import FeedReader
 from countywatch.sources.folder import RawFolder
 from countywatch.sources.tables import AIR_ACTIONS, SCHEMAS, WATER_ACTIONS
 from tests import fixtures as fx
@@ -131,3 +133,22 @@ def test_wage_csv_of_many_lines_and_a_column_without_a_name(spark):
     files = spark.createDataFrame([(1, "a/average_wage_per_job.csv", None, 0, "\r\n".join(lines))], SCHEMAS["landed_files"])
     got = landing.wage_cells(files).groupBy("jurisdiction").agg(F.count("*"), F.min("year"), F.max("wage"))
     assert as_rows(got) == [("Alder County", 50_000, 1900, 49_999), ("ELMORA", 50_000, 1900, 1000)]
+
+
+def test_a_task_requests_several_addresses_and_gets_no_others():
+    # Made-up addresses.
+    addresses = [[n, "air_enforcement", n, f"file:///missing/{n}"] for n in range(40)]
+    reader = FeedReader({"addresses": json.dumps(addresses)})
+    groups = reader.partitions()
+    assert len(groups) == 3
+    sent = pickle.loads(pickle.dumps(reader))
+    assert not hasattr(sent, "_addresses")
+    assert [row[0] for group in groups for row in sent.read(group)] == list(range(40))
+
+
+def test_files_of_a_folder_are_read_once(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/raw/a")
+    with open(f"{scratch_dir}/raw/a/air_enforcement.json", "w") as file:
+        file.write("[]")
+    folder = RawFolder(spark, f"{scratch_dir}/raw")
+    assert folder.files("air_enforcement", "json") is folder.files("air_enforcement", "json")
