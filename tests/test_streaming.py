@@ -129,6 +129,16 @@ def test_first_seen_is_the_earliest_record_of_a_landing_whatever_its_files(spark
     assert [(r["first_fetch_id"], r["facility_name"]) for r in got.collect()] == [(1, "Mill")]
 
 
+def test_emitted_facilities_are_not_copied_to_every_executor(spark, scratch_dir):
+    tables = FeedTables(spark, fx.write_tables(spark, os.path.join(scratch_dir, "src")))
+    handler = ingest.FirstSeen(spark, os.path.join(scratch_dir, "out"), tables.fetch_log)
+    handler(tables.air_actions, 0)
+    again = handler.unseen(tables.air_actions)
+    joins = [line for line in again._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftAnti" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
+    assert again.isEmpty()
+
+
 def test_quarantine_split(spark, scratch_dir):
     # Made-up records, one per quarantine rule and one usable.
     rows = [(1, 0, " ", "x", "Alder", "1A", "2021-01-01", "a", "b", None),
