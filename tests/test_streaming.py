@@ -82,6 +82,19 @@ def test_overview_refresh_stream_equals_batch_overview(spark, scratch_dir):
     assert as_rows(got) == sorted(fx.OVERVIEW, key=repr)
 
 
+def test_first_facts_of_an_empty_table_are_not_copied_before(spark, scratch_dir, monkeypatch):
+    tables = FeedTables(spark, fx.write_tables(spark, os.path.join(scratch_dir, "src")))
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    wh.load_counties(tables)
+    wh.ensure_fact_tables()
+    rows = warehouse.load_air(tables.air_actions, wh.lookup(), keep_order=True)
+    copied = []
+    monkeypatch.setattr(warehouse, "materialize", lambda df: copied.append(df) or df)
+    wh.fold_facts("air", rows)
+    assert wh.read("air").count() == rows.count() == 5
+    assert not copied
+
+
 def test_running_counts_equal_batch_distinct_count(spark, scratch_dir, sf_dir):
     air = FeedTables(spark, sf_dir).air_actions
     folder = os.path.join(scratch_dir, "air")
